@@ -23,8 +23,18 @@ from repolook.sources.tables import BROKER_LINES, read_stream
 from repolook.streaming.batches import BatchTable, fresh_rows, run_stream, seen_table
 
 
+_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+          "timestamp": T.TimestampType(), "double": T.DoubleType(), "boolean": T.BooleanType(),
+          "date": T.DateType(), "array<double>": T.ArrayType(T.DoubleType())}
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """A StructType from 'name type, ...' with simple types; needs no running session."""
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _TYPES[typ]))
+    return T.StructType(fields)
 
 
 LINES_SCHEMA = BROKER_LINES
