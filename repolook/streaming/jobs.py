@@ -54,7 +54,7 @@ def _lines_stream(spark, tables_dir, max_files=None):
 
 # ------------------------------------------------------------------ dedupe
 
-def run_dedupe(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str) -> None:
+def run_dedupe(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str, max_files=None) -> None:
     """Append each broker line once: replays within or across micro-batches are dropped."""
     table = BatchTable(spark, f"{out_dir}/lines", LINES_SCHEMA)
 
@@ -63,7 +63,7 @@ def run_dedupe(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: s
         table.write(rows, batch_id)
         rows.unpersist()
 
-    run_stream(_lines_stream(spark, tables_dir), handle, checkpoint, "dedupe_stream")
+    run_stream(_lines_stream(spark, tables_dir, max_files), handle, checkpoint, "dedupe_stream")
 
 
 def dedupe_result(spark, out_dir) -> DataFrame:
@@ -75,7 +75,7 @@ def dedupe_result(spark, out_dir) -> DataFrame:
 RATE_PARTIAL = _schema("broker_id bigint, window_start timestamp, window_end timestamp, n bigint")
 
 
-def run_request_rate(spark, tables_dir, out_dir, checkpoint, window_s=60, slide_s=10):
+def run_request_rate(spark, tables_dir, out_dir, checkpoint, window_s=60, slide_s=10, max_files=None):
     partials = BatchTable(spark, f"{out_dir}/partials", RATE_PARTIAL)
 
     def handle(batch, batch_id):
@@ -88,7 +88,7 @@ def run_request_rate(spark, tables_dir, out_dir, checkpoint, window_s=60, slide_
         partials.write(counts, batch_id)
         rows.unpersist()
 
-    run_stream(_lines_stream(spark, tables_dir), handle, checkpoint, "request_rate_stream")
+    run_stream(_lines_stream(spark, tables_dir, max_files), handle, checkpoint, "request_rate_stream")
 
 
 def request_rate_result(spark, out_dir):
@@ -103,7 +103,7 @@ SESSION_PIECES = _schema("broker_id bigint, client_id string, session_start time
                          "session_end timestamp, n bigint")
 
 
-def run_client_sessions(spark, tables_dir, out_dir, checkpoint, gap_s=traffic.SESSION_GAP_S):
+def run_client_sessions(spark, tables_dir, out_dir, checkpoint, gap_s=traffic.SESSION_GAP_S, max_files=None):
     pieces = BatchTable(spark, f"{out_dir}/pieces", SESSION_PIECES)
     keys = ["broker_id", "client_id"]
 
@@ -113,7 +113,7 @@ def run_client_sessions(spark, tables_dir, out_dir, checkpoint, gap_s=traffic.SE
         pieces.write(timeline.local_sessions(req, keys, gap_s), batch_id)
         rows.unpersist()
 
-    run_stream(_lines_stream(spark, tables_dir), handle, checkpoint, "client_sessions_stream")
+    run_stream(_lines_stream(spark, tables_dir, max_files), handle, checkpoint, "client_sessions_stream")
 
 
 def client_sessions_result(spark, out_dir, gap_s=traffic.SESSION_GAP_S):
@@ -127,7 +127,7 @@ def client_sessions_result(spark, out_dir, gap_s=traffic.SESSION_GAP_S):
 NAME_PARTIAL = _schema("hour_start timestamp, name string, n bigint")
 
 
-def run_top_names_hourly(spark, tables_dir, out_dir, checkpoint):
+def run_top_names_hourly(spark, tables_dir, out_dir, checkpoint, max_files=None):
     partials = BatchTable(spark, f"{out_dir}/partials", NAME_PARTIAL)
 
     def handle(batch, batch_id):
@@ -139,7 +139,7 @@ def run_top_names_hourly(spark, tables_dir, out_dir, checkpoint):
         partials.write(counts, batch_id)
         rows.unpersist()
 
-    run_stream(_lines_stream(spark, tables_dir), handle, checkpoint, "top_names_hourly_stream")
+    run_stream(_lines_stream(spark, tables_dir, max_files), handle, checkpoint, "top_names_hourly_stream")
 
 
 def top_names_hourly_result(spark, out_dir, k=5):
@@ -150,7 +150,7 @@ def top_names_hourly_result(spark, out_dir, k=5):
 
 # ------------------------------------------------------------------ request log
 
-def run_log_requests(spark, tables_dir, log_path, checkpoint, jdbc=None):
+def run_log_requests(spark, tables_dir, log_path, checkpoint, jdbc=None, max_files=None):
     """Log each accepted request of the stream once; the log's msg_ids make replays harmless."""
     seen_dir = f"{log_path}.stream"
 
@@ -160,7 +160,7 @@ def run_log_requests(spark, tables_dir, log_path, checkpoint, jdbc=None):
         log_sink.append_new_requests(spark, req, log_path, jdbc)
         rows.unpersist()
 
-    run_stream(_lines_stream(spark, tables_dir), handle, checkpoint, "log_requests_stream")
+    run_stream(_lines_stream(spark, tables_dir, max_files), handle, checkpoint, "log_requests_stream")
 
 
 # ------------------------------------------------------------------ routing
@@ -169,7 +169,7 @@ ROUTED_SCHEMA = _schema("msg_id bigint, broker_id bigint, client_no int, slot in
                         "deliverable boolean, body string")
 
 
-def run_route_replies(spark, tables_dir, registry: DataFrame, out_dir, checkpoint):
+def run_route_replies(spark, tables_dir, registry: DataFrame, out_dir, checkpoint, max_files=None):
     routed = BatchTable(spark, f"{out_dir}/routed", ROUTED_SCHEMA)
     reg_table = registry.persist()
 
@@ -179,7 +179,7 @@ def run_route_replies(spark, tables_dir, registry: DataFrame, out_dir, checkpoin
         routed.write(msg.route_replies(replies, reg_table), batch_id)
         rows.unpersist()
 
-    run_stream(_lines_stream(spark, tables_dir), handle, checkpoint, "route_replies_stream")
+    run_stream(_lines_stream(spark, tables_dir, max_files), handle, checkpoint, "route_replies_stream")
 
 
 def route_replies_result(spark, out_dir):
@@ -192,7 +192,7 @@ RELAY_SCHEMA = _schema("msg_id bigint, broker_id bigint, kind string, action str
                        "target_slot int, forwarded string")
 
 
-def run_broker_relay(spark, tables_dir, registry: DataFrame, log_path, out_dir, checkpoint, jdbc=None):
+def run_broker_relay(spark, tables_dir, registry: DataFrame, log_path, out_dir, checkpoint, jdbc=None, max_files=None):
     """Forward requests to slot 1, deliver replies to client slots, log requests, quarantine the rest."""
     actions = BatchTable(spark, f"{out_dir}/actions", RELAY_SCHEMA)
     quarantine = BatchTable(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
@@ -220,7 +220,7 @@ def run_broker_relay(spark, tables_dir, registry: DataFrame, log_path, out_dir,
         parsed.unpersist()
         rows.unpersist()
 
-    run_stream(_lines_stream(spark, tables_dir), handle, checkpoint, "broker_relay_stream")
+    run_stream(_lines_stream(spark, tables_dir, max_files), handle, checkpoint, "broker_relay_stream")
 
 
 def broker_relay_result(spark, out_dir):
@@ -232,7 +232,7 @@ def broker_relay_result(spark, out_dir):
 REPLY_SCHEMA = _schema("msg_id bigint, client_id string, class_id int, score double, reply_line string")
 
 
-def run_lookup(spark, tables_dir, model_dir, log_path, out_dir, checkpoint, jdbc=None):
+def run_lookup(spark, tables_dir, model_dir, log_path, out_dir, checkpoint, jdbc=None, max_files=None):
     """Answer every accepted request with the saved model's prediction, log it, publish the reply."""
     model = clf.load_model(f"{model_dir}/model")
     catalog = spark.read.parquet(f"{model_dir}/catalog").persist()
@@ -252,7 +252,7 @@ def run_lookup(spark, tables_dir, model_dir, log_path, out_dir, checkpoint, jdbc
         parsed.unpersist()
         rows.unpersist()
 
-    run_stream(_lines_stream(spark, tables_dir), handle, checkpoint, "lookup_stream")
+    run_stream(_lines_stream(spark, tables_dir, max_files), handle, checkpoint, "lookup_stream")
 
 
 def lookup_result(spark, out_dir):
@@ -280,7 +280,7 @@ def _parse_and_quarantine(rows, quarantine, batch_id):
     return parsed
 
 
-def run_gradient(spark, tables_dir, out_dir, checkpoint, weights=reg.ZERO_WEIGHTS, bias=0.0, seconds=2):
+def run_gradient(spark, tables_dir, out_dir, checkpoint, weights=reg.ZERO_WEIGHTS, bias=0.0, seconds=2, max_files=None):
     """Per 2-second window of samples, partial sums of the gradient at fixed weights."""
     partials = BatchTable(spark, f"{out_dir}/partials", GRADIENT_PARTIAL)
     quarantine = BatchTable(spark, f"{out_dir}/quarantine", SAMPLE_QUARANTINE)
@@ -297,7 +297,7 @@ def run_gradient(spark, tables_dir, out_dir, checkpoint, weights=reg.ZERO_WEIGHT
         parsed.unpersist()
         rows.unpersist()
 
-    run_stream(read_stream(spark, tables_dir, "sample_lines"), handle, checkpoint, "gradient_stream")
+    run_stream(read_stream(spark, tables_dir, "sample_lines", max_files), handle, checkpoint, "gradient_stream")
 
 
 def gradient_result(spark, out_dir):
@@ -329,7 +329,7 @@ MOMENT_PARTIAL = _moment_schema()
 STATE_SCHEMA = _schema("last_batch_start timestamp, n_batches bigint, weights array<double>, bias double")
 
 
-def run_fit_linear(spark, tables_dir, out_dir, checkpoint, rate=reg.DECLARED_RATE, seconds=2):
+def run_fit_linear(spark, tables_dir, out_dir, checkpoint, rate=reg.DECLARED_RATE, seconds=2, max_files=None):
     """One gradient step per 2-second window, weights carried from window to window.
 
     Windows keep their moment sums, so a late sample reshapes its own window's
@@ -354,7 +354,7 @@ def run_fit_linear(spark, tables_dir, out_dir, checkpoint, rate=reg.DECLARED_RAT
         parsed.unpersist()
         rows.unpersist()
 
-    run_stream(read_stream(spark, tables_dir, "sample_lines"), handle, checkpoint, "fit_linear_stream")
+    run_stream(read_stream(spark, tables_dir, "sample_lines", max_files), handle, checkpoint, "fit_linear_stream")
 
 
 def _merged_moments(p):
@@ -380,7 +380,7 @@ LATE_SCHEMA = _schema("msg_id bigint, broker_id bigint, sent_at timestamp, recv_
 WATERMARK_SCHEMA = _schema("max_sent_at timestamp")
 
 
-def run_late_requests(spark, tables_dir, out_dir, checkpoint, delay_s=600):
+def run_late_requests(spark, tables_dir, out_dir, checkpoint, delay_s=600, max_files=None):
     """Count requests per minute of send time behind a watermark of `delay_s` on send time.
 
     The watermark is the latest send time seen in earlier micro-batches minus
@@ -410,7 +410,7 @@ def run_late_requests(spark, tables_dir, out_dir, checkpoint, delay_s=600):
         req.unpersist()
         rows.unpersist()
 
-    run_stream(_lines_stream(spark, tables_dir), handle, checkpoint, "late_request_watermark_stream")
+    run_stream(_lines_stream(spark, tables_dir, max_files), handle, checkpoint, "late_request_watermark_stream")
 
 
 def late_requests_result(spark, out_dir, delay_s=600):
