@@ -21,71 +21,61 @@ def _chunk(us, chunk_us):
     return F.floor(us / F.lit(chunk_us))
 
 
-def latest_before(probes: DataFrame, events: DataFrame, keys: list[str], lookback_s: float,
+def latest_before(df: DataFrame, keys: list[str], is_probe: str, lookback_s: float,
                   chunk_s: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """For each probe, the latest event of the same key at most `lookback_s` before it.
+    """For each probe row, the latest event row of the same key at most `lookback_s` before it.
 
-    probes: keys, probe_id, t (timestamp).  events: keys, event_id, t.
-    An event at the probe's own time counts; among equal times the largest
-    event_id wins.  Returns probe_id with event_id and event_t, null when none.
+    df holds probes and events together: keys, `id` (long), `t` (timestamp) and the
+    boolean column `is_probe`.  An event at the probe's own time counts; among
+    equal times the largest id wins.  Returns the probe rows with event_id and
+    event_t, null when there is none.  One shuffle, one running window.
     """
     lookback_us = int(lookback_s * MICROS_PER_SECOND)
     chunk_us = chunk_s * MICROS_PER_SECOND
     if lookback_us > chunk_us:
         raise ValueError("lookback must not exceed the chunk length")
-    ev_us = F.unix_micros("t")
-    ev_chunk = _chunk(ev_us, chunk_us)
-    # An event also serves probes in the next chunk when it lies within the lookback of its end.
-    reach = F.when(ev_us + F.lit(lookback_us) >= (ev_chunk + 1) * F.lit(chunk_us),
-                   F.array(ev_chunk, ev_chunk + 1)).otherwise(F.array(ev_chunk))
-    ev = events.select(*keys, F.explode(reach).alias("chunk"), ev_us.alias("us"),
-                       F.lit(0).alias("is_probe"), F.col("event_id").cast("long").alias("row_id"),
-                       F.struct(ev_us.alias("us"), F.col("event_id").cast("long").alias("id")).alias("ev"))
-    pr = probes.select(*keys, _chunk(F.unix_micros("t"), chunk_us).alias("chunk"),
-                       F.unix_micros("t").alias("us"), F.lit(1).alias("is_probe"),
-                       F.col("probe_id").alias("row_id"),
-                       F.lit(None).cast("struct<us:bigint,id:bigint>").alias("ev"))
-    w = (Window.partitionBy(*keys, "chunk").orderBy("us", "is_probe", "row_id")
+    us = F.unix_micros("t")
+    own = _chunk(us, chunk_us)
+    # An event also serves probes of the next chunk when it lies within the lookback of its end.
+    reach = (F.when(~F.col(is_probe) & (us + F.lit(lookback_us) >= (own + 1) * F.lit(chunk_us)),
+                    F.array(own, own + 1)).otherwise(F.array(own)))
+    ev = F.when(~F.col(is_probe), F.struct(us.alias("us"), F.col("id").alias("id")))
+    w = (Window.partitionBy(*keys, "_chunk").orderBy("_us", F.col(is_probe).cast("int"), "id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (ev.unionByName(pr)
-             .withColumn("last_ev", F.last("ev", ignorenulls=True).over(w))
-             .filter(F.col("is_probe") == 1)
-             .withColumn("hit", F.col("last_ev.us") >= F.col("us") - F.lit(lookback_us)))
-    return found.select(
-        F.col("row_id").alias("probe_id"),
-        F.when(F.col("hit"), F.col("last_ev.id")).alias("event_id"),
-        F.when(F.col("hit"), F.timestamp_micros(F.col("last_ev.us"))).alias("event_t"))
+    found = (df.withColumn("_chunk", F.explode(reach)).withColumn("_us", us).withColumn("_ev", ev)
+             .withColumn("_last", F.last("_ev", ignorenulls=True).over(w))
+             .filter(F.col(is_probe)))
+    hit = F.col("_last.us") >= F.col("_us") - F.lit(lookback_us)
+    return (found.withColumn("event_id", F.when(hit, F.col("_last.id")))
+            .withColumn("event_t", F.when(hit, F.timestamp_micros(F.col("_last.us"))))
+            .drop("_chunk", "_us", "_ev", "_last"))
 
 
-def next_after(probes: DataFrame, events: DataFrame, keys: list[str], horizon_s: float,
+def next_after(df: DataFrame, keys: list[str], is_probe: str, horizon_s: float,
                chunk_s: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """For each probe, the earliest event of the same key strictly after it and at most
-    `horizon_s` later.  Returns probe_id and event_t (null when none)."""
+    """For each probe row, the earliest event row of the same key strictly after it and at
+    most `horizon_s` later.  df: keys, `t`, boolean `is_probe`.  Returns the probe rows
+    with event_t (null when none).  One shuffle, one running window."""
     horizon_us = int(horizon_s * MICROS_PER_SECOND)
     chunk_us = chunk_s * MICROS_PER_SECOND
     if horizon_us > chunk_us:
         raise ValueError("horizon must not exceed the chunk length")
-    ev_us = F.unix_micros("t")
-    ev_chunk = _chunk(ev_us, chunk_us)
+    us = F.unix_micros("t")
+    own = _chunk(us, chunk_us)
     # An event also serves probes of the previous chunk when it lies within the horizon of its start.
-    reach = F.when(ev_us - F.lit(horizon_us) < ev_chunk * F.lit(chunk_us),
-                   F.array(ev_chunk, ev_chunk - 1)).otherwise(F.array(ev_chunk))
-    ev = events.select(*keys, F.explode(reach).alias("chunk"), ev_us.alias("us"),
-                       F.lit(1).alias("is_event"), F.lit(None).cast("long").alias("row_id"),
-                       ev_us.alias("ev_us"))
-    pr = probes.select(*keys, _chunk(F.unix_micros("t"), chunk_us).alias("chunk"),
-                       F.unix_micros("t").alias("us"), F.lit(0).alias("is_event"),
-                       F.col("probe_id").alias("row_id"), F.lit(None).cast("long").alias("ev_us"))
+    reach = (F.when(~F.col(is_probe) & (us - F.lit(horizon_us) < own * F.lit(chunk_us)),
+                    F.array(own, own - 1)).otherwise(F.array(own)))
     # Descending time, so the running frame sees later rows first; at equal times
     # events come after probes and are therefore not "after" them.
-    w = (Window.partitionBy(*keys, "chunk").orderBy(F.desc("us"), "is_event")
+    w = (Window.partitionBy(*keys, "_chunk").orderBy(F.desc("_us"), (~F.col(is_probe)).cast("int"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (ev.unionByName(pr)
-             .withColumn("next_us", F.last("ev_us", ignorenulls=True).over(w))
-             .filter(F.col("is_event") == 0)
-             .withColumn("hit", F.col("next_us") <= F.col("us") + F.lit(horizon_us)))
-    return found.select(F.col("row_id").alias("probe_id"),
-                        F.when(F.col("hit"), F.timestamp_micros("next_us")).alias("event_t"))
+    found = (df.withColumn("_chunk", F.explode(reach)).withColumn("_us", us)
+             .withColumn("_ev", F.when(~F.col(is_probe), us))
+             .withColumn("_next", F.last("_ev", ignorenulls=True).over(w))
+             .filter(F.col(is_probe)))
+    hit = F.col("_next") <= F.col("_us") + F.lit(horizon_us)
+    return (found.withColumn("event_t", F.when(hit, F.timestamp_micros("_next")))
+            .drop("_chunk", "_us", "_ev", "_next"))
 
 
 def local_sessions(events: DataFrame, keys: list[str], gap_s: float,

@@ -88,36 +88,42 @@ def client_activity_rank(parsed: DataFrame) -> DataFrame:
     return counts.withColumn("rank_no", F.dense_rank().over(w).cast("int"))
 
 
+def _numbered_traffic(parsed: DataFrame) -> DataFrame:
+    """Accepted requests and replies in one frame, with the client number each refers to."""
+    status = F.col("status")
+    number = F.when(status == "request", strict_int(F.col("client_id"))).otherwise(F.col("client_no"))
+    return (parsed.filter(status.isin("request", "reply"))
+            .select("msg_id", "broker_id", "client_id", "recv_at", number.alias("client_no"),
+                    (status == "reply").alias("is_reply")))
+
+
 def reply_latency(parsed: DataFrame, lookback_s: float = REPLY_LOOKBACK_S) -> DataFrame:
-    """Match each accepted reply to the latest request of its client at most `lookback_s` earlier."""
-    replies = accepted_replies(parsed)
-    requests = (accepted_requests(parsed)
-                .withColumn("client_no", strict_int(F.col("client_id")))
-                .filter(F.col("client_no").isNotNull()))
-    match = timeline.latest_before(
-        replies.select("broker_id", "client_no", F.col("msg_id").alias("probe_id"), F.col("recv_at").alias("t")),
-        requests.select("broker_id", "client_no", F.col("msg_id").alias("event_id"), F.col("recv_at").alias("t")),
-        ["broker_id", "client_no"], lookback_s)
-    latency = F.floor((F.unix_micros("recv_at") - F.unix_micros("event_t")) / F.lit(1000)).cast("long")
-    return (replies.join(match, replies.msg_id == match.probe_id, "left")
-            .select("msg_id", "broker_id", "client_no",
-                    F.col("event_id").alias("request_msg_id"),
-                    latency.alias("latency_ms")))
+    """Match each accepted reply to the latest request of its client at most `lookback_s` earlier.
+
+    Requests without a client number cannot match, and every accepted reply has one,
+    so both kinds share one keyed timeline.
+    """
+    df = (_numbered_traffic(parsed).filter(F.col("client_no").isNotNull())
+          .select("broker_id", "client_no", F.col("msg_id").alias("id"), F.col("recv_at").alias("t"),
+                  F.col("is_reply").alias("is_probe")))
+    found = timeline.latest_before(df, ["broker_id", "client_no"], "is_probe", lookback_s)
+    latency = F.floor((F.unix_micros("t") - F.unix_micros("event_t")) / F.lit(1000)).cast("long")
+    return found.select(F.col("id").alias("msg_id"), "broker_id", "client_no",
+                        F.col("event_id").alias("request_msg_id"), latency.alias("latency_ms"))
 
 
 def unanswered_requests(parsed: DataFrame, horizon_s: float = ANSWER_HORIZON_S) -> DataFrame:
-    """Accepted requests with no accepted reply to their client within `horizon_s` after them."""
-    requests = (accepted_requests(parsed)
-                .withColumn("client_no", strict_int(F.col("client_id"))))
-    numbered = requests.filter(F.col("client_no").isNotNull())
-    replies = accepted_replies(parsed)
-    nxt = timeline.next_after(
-        numbered.select("broker_id", "client_no", F.col("msg_id").alias("probe_id"), F.col("recv_at").alias("t")),
-        replies.select("broker_id", "client_no", F.col("recv_at").alias("t")),
-        ["broker_id", "client_no"], horizon_s)
-    answered = nxt.filter(F.col("event_t").isNotNull()).select(F.col("probe_id").alias("msg_id"))
-    return (requests.join(answered, "msg_id", "left_anti")
-            .select("msg_id", "broker_id", "client_id", "recv_at"))
+    """Accepted requests with no accepted reply to their client within `horizon_s` after them.
+
+    Requests without a client number form keys of their own that hold no replies,
+    so they are always listed.
+    """
+    df = (_numbered_traffic(parsed)
+          .select("msg_id", "broker_id", "client_id", "client_no", F.col("recv_at").alias("t"),
+                  (~F.col("is_reply")).alias("is_probe")))
+    found = timeline.next_after(df, ["broker_id", "client_no"], "is_probe", horizon_s)
+    return (found.filter(F.col("event_t").isNull())
+            .select("msg_id", "broker_id", "client_id", F.col("t").alias("recv_at")))
 
 
 def client_sessions(parsed: DataFrame, gap_s: float = SESSION_GAP_S) -> DataFrame:

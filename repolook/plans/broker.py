@@ -18,7 +18,13 @@ def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.parse_lines(distinct_lines(spark, tables_dir))
+    """Classified lines, one per msg_id.
+
+    Lines are classified before copies are dropped: copies are identical, so the
+    result is the same, and the de-duplicating shuffle then carries only the
+    derived columns a query uses instead of the raw line text.
+    """
+    return msg.dedupe_lines(msg.parse_lines(read_table(spark, tables_dir, "broker_lines")))
 
 
 def client_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
