@@ -122,6 +122,44 @@ def _levenshtein_to_all(text: str, keys: np.ndarray, lens: np.ndarray) -> np.nda
     return prev[np.arange(k_count), lens]
 
 
+class _BitKeys:
+    """Keys of at most 63 characters as bit masks, for bit-parallel edit distance against
+    all of them at once (one 64-bit word per key)."""
+
+    def __init__(self, keys: list[str]):
+        self.size = len(keys)
+        self.lens = np.array([len(k) for k in keys], dtype=np.int64)
+        self.high = np.array([1 << (len(k) - 1) if k else 0 for k in keys], dtype=np.uint64)
+        self.ones = np.array([(1 << len(k)) - 1 for k in keys], dtype=np.uint64)
+        self.peq: dict[str, np.ndarray] = {}
+        for j, k in enumerate(keys):
+            for i, ch in enumerate(k):
+                self.peq.setdefault(ch, np.zeros(self.size, dtype=np.uint64))[j] |= np.uint64(1 << i)
+        self.zero = np.zeros(self.size, dtype=np.uint64)
+
+    def distances(self, text: str) -> np.ndarray:
+        """Levenshtein distance from `text` to every key (column-wise bit-vector recurrence)."""
+        pv = self.ones.copy()
+        mv = self.zero.copy()
+        score = self.lens.copy()
+        one = np.uint64(1)
+        high, zero = self.high, self.zero
+        for ch in text:
+            eq = self.peq.get(ch, zero)
+            xv = eq | mv
+            xh = (((eq & pv) + pv) ^ pv) | eq
+            ph = mv | ~(xh | pv)
+            mh = pv & xh
+            score += (ph & high) != 0
+            score -= (mh & high) != 0
+            ph = (ph << one) | one
+            mh = mh << one
+            pv = mh | ~(xv | ph)
+            mv = ph & xv
+        # Empty keys: the distance is the text's length.
+        return np.where(self.lens == 0, len(text), score)
+
+
 def _levenshtein_pair(long_cp: np.ndarray, short: str) -> int:
     """Edit distance of two strings, looping over the shorter and vectorised along the longer."""
     cols = np.arange(len(long_cp) + 1)
@@ -139,26 +177,46 @@ def _is_subsequence(short: str, text: str) -> bool:
     return all(c in it for c in short)
 
 
-def _nearest_long(text: str, key_list: list[str], lens: np.ndarray, ids: np.ndarray) -> tuple[int, int]:
-    """Nearest key to a text longer than every key, comparing keys in order of the
-    lower bound |len(text) - len(key)| and stopping once it exceeds the best distance.
+def _char_counts(keys: list[str]) -> tuple[list[str], np.ndarray]:
+    """The keys' alphabet and a (keys x alphabet) matrix of character counts."""
+    alphabet = sorted({c for k in keys for c in k})
+    pos = {c: i for i, c in enumerate(alphabet)}
+    counts = np.zeros((len(keys), max(len(alphabet), 1)), dtype=np.int64)
+    for j, k in enumerate(keys):
+        for c in k:
+            counts[j, pos[c]] += 1
+    return alphabet, counts
+
+
+def _nearest_long(text: str, key_list: list[str], lens: np.ndarray, ids: np.ndarray,
+                  alphabet: list[str] | None = None, counts: np.ndarray | None = None) -> tuple[int, int]:
+    """Nearest key to a text longer than every key.
 
-    A key that is a subsequence of the text reaches that bound exactly.
+    Keys are compared in order of a lower bound and the search stops once the
+    bound exceeds the best distance.  The bound is m - I, with m the text length
+    and I the size of the multiset intersection of the text's and the key's
+    characters: every text character not matched to an equal key character costs
+    at least one edit.  A key that is a subsequence of the text reaches m - len(key),
+    which then equals the bound.
     """
     m = len(text)
-    bound = np.abs(m - lens)
+    if alphabet is None or counts is None:
+        alphabet, counts = _char_counts(key_list)
+    have = np.array([text.count(c) for c in alphabet] or [0], dtype=np.int64)
+    shared = np.minimum(counts, have).sum(axis=1)
+    bound = np.maximum(m - shared, np.abs(m - lens))
     order = np.lexsort((ids, bound))
     best_d, best_c = None, None
     cp = None
     for j in order:
         lb = int(bound[j])
-        if best_d is not None and (lb > best_d or (lb == best_d and ids[j] > best_c)):
-            if lb > best_d:
-                break
+        if best_d is not None and lb > best_d:
+            break
+        if best_d is not None and lb == best_d and ids[j] > best_c:
             continue
         key = key_list[j]
-        if len(key) <= m and _is_subsequence(key, text):
-            d = lb
+        if shared[j] == len(key) and len(key) <= m and _is_subsequence(key, text):
+            d = m - len(key)
         else:
             if cp is None:
                 cp = _code_points(text)
@@ -197,6 +255,11 @@ def nearest_names(requests: DataFrame, catalog: DataFrame, text_col: str = "text
     @F.pandas_udf("struct<class_id:int,distance:int>")
     def nearest(texts: pd.Series) -> pd.DataFrame:
         exact, karr, klens, kids, keys_ = bc.value
+        short = [j for j, k in enumerate(keys_) if len(k) <= 63]
+        longer = [j for j, k in enumerate(keys_) if len(k) > 63]
+        bits = _BitKeys([keys_[j] for j in short])
+        short_ids = kids[short]
+        alphabet, counts = _char_counts(keys_)
         memo: dict[str, tuple[int, int]] = {}
         out_c, out_d = [], []
         for t in texts:
@@ -206,11 +269,19 @@ def nearest_names(requests: DataFrame, catalog: DataFrame, text_col: str = "text
                 elif len(kids) == 0:
                     memo[t] = (None, None)
                 elif len(t) > 2 * karr.shape[1]:
-                    memo[t] = _nearest_long(t, keys_, klens, kids)
+                    memo[t] = _nearest_long(t, keys_, klens, kids, alphabet, counts)
                 else:
-                    dist = _levenshtein_to_all(t, karr, klens)
-                    j = int(np.argmin(dist))
-                    memo[t] = (int(kids[j]), int(dist[j]))
+                    cands = []
+                    if short:
+                        d = bits.distances(t)
+                        j = int(np.lexsort((short_ids, d))[0])
+                        cands.append((int(d[j]), int(short_ids[j])))
+                    if longer:
+                        d = _levenshtein_to_all(t, karr[longer], klens[longer])
+                        j = int(np.lexsort((kids[longer], d))[0])
+                        cands.append((int(d[j]), int(kids[longer][j])))
+                    best = min(cands)
+                    memo[t] = (best[1], best[0])
             c, d = memo[t]
             out_c.append(c)
             out_d.append(d)
