@@ -71,9 +71,21 @@ def predict(model: MultilayerPerceptronClassificationModel, df: DataFrame, text_
             .drop("features", "rawPrediction", "probability", "prediction"))
 
 
+def spread(df: DataFrame, key: str = "msg_id") -> DataFrame:
+    """Hash-spread rows over at least twice the cluster's cores before CPU-bound work.
+
+    Adaptive execution sizes partitions by bytes, which packs a modest number of
+    short rows into a few tasks; scoring them is compute, not I/O, so it should
+    use every core.  Only the few columns the scoring needs are shuffled.
+    """
+    sc = df.sparkSession.sparkContext
+    parts = max(2 * sc.defaultParallelism, df.rdd.getNumPartitions())
+    return df.repartition(parts, key) if key in df.columns else df
+
+
 def lookup(model, requests: DataFrame, catalog: DataFrame, text_col: str = "text") -> DataFrame:
     """Answer every request with the predicted catalog row; there is no 'no match'."""
-    answers = predict(model, requests, text_col)
+    answers = predict(model, spread(requests), text_col)
     cat = F.broadcast(catalog.select("class_id", "name", "description", "url"))
     return answers.join(cat, "class_id", "left")
 
@@ -288,10 +300,5 @@ def nearest_names(requests: DataFrame, catalog: DataFrame, text_col: str = "text
         return pd.DataFrame({"class_id": pd.array(out_c, dtype="Int32"),
                              "distance": pd.array(out_d, dtype="Int32")})
 
-    # The comparison is CPU-bound: spread requests over every core rather than
-    # the few byte-sized partitions adaptive execution would coalesce them into.
-    sc = requests.sparkSession.sparkContext
-    parts = max(2 * sc.defaultParallelism, requests.rdd.getNumPartitions())
-    spread = requests.repartition(parts, "msg_id") if "msg_id" in requests.columns else requests
-    res = spread.withColumn("_n", nearest(F.lower(F.col(text_col))))
+    res = spread(requests).withColumn("_n", nearest(F.lower(F.col(text_col))))
     return res.withColumn("class_id", F.col("_n.class_id")).withColumn("distance", F.col("_n.distance")).drop("_n")

@@ -160,7 +160,8 @@ SELECT msg_id, 'missing' AS status, 0 AS n_log_rows FROM req, hz
 UNION ALL SELECT msg_id, 'duplicated', n FROM lg WHERE n >= 2
 UNION ALL SELECT msg_id, 'orphan', n FROM lg WHERE msg_id NOT IN (SELECT msg_id FROM broker_lines)"""
 
-APPROX_DISTINCT_CLIENTS_DAILY = LINES + """
+# The exact counts the approximate query estimates.
+EXACT_DISTINCT_CLIENTS_DAILY = LINES + """
 SELECT day, count(*) AS n_requests, count(DISTINCT (broker_id, client_id)) AS approx_clients FROM req GROUP BY day"""
 
 APPROX_TOP_REQUESTS = LINES + """,

@@ -231,3 +231,17 @@ def test_log_requests_merges_once(spark, tables):
     logged = {r.msg_id for r in first.filter("msg_id is not null").select("msg_id").collect()}
     accepted = {r.msg_id for r in broker.extract_requests(spark, tables).filter("error is null").collect()}
     assert accepted <= logged
+
+
+def test_approx_distinct_clients_within_bound(spark, tables):
+    from repolook.plans import broker_sql
+    from tests.compare import duck
+    exact = {r.day: (r.n_requests, r.approx_clients) for r in duck(tables, broker_sql.EXACT_DISTINCT_CLIENTS_DAILY)
+             .itertuples()}
+    got = broker.approx_distinct_clients_daily(spark, tables).collect()
+    assert len(got) == len(exact)
+    import pandas as pd
+    for r in got:
+        n, clients = exact[pd.Timestamp(r.day)]
+        assert r.n_requests == n
+        assert abs(r.approx_clients - clients) <= 0.05 * clients

@@ -45,10 +45,12 @@ def test_extract_inverts_render(spark):
 
 
 def test_index_rows_dense_over_many_partitions(spark):
-    df = spark.range(0, 5000, 7).withColumnRenamed("id", "k").repartition(13)
-    got = sorted((r.k, r.idx) for r in index_rows(df, ["k"], "idx", num_partitions=9).collect())
-    assert [i for _, i in got] == list(range(len(got)))
-    assert [k for k, _ in got] == sorted(k for k, _ in got)
+    # Large enough that range sampling would be partial: the numbering must still be exact.
+    df = spark.range(0, 600_000, 3).withColumnRenamed("id", "k").repartition(13)
+    indexed = index_rows(df, ["k"], "idx", num_partitions=9)
+    bad = indexed.filter(F.col("idx") != F.col("k") / 3).count()
+    assert bad == 0
+    assert indexed.count() == 200_000
 
 
 def test_catalog_csv_parses_back(spark, data_dir, scratch):

@@ -13,7 +13,7 @@ CASES = [(n, getattr(broker, n), getattr(broker_sql, n.upper())) for n in (
     "number_clients", "route_replies", "render_request_lines", "first_request_per_batch", "parse_reply_bodies",
     "messages_per_batch", "request_volume_by_client_day", "top_requested_names_daily", "broker_load_by_slot",
     "late_request_report", "client_activity_rank", "client_sessions", "reply_latency", "unanswered_requests",
-    "reconcile_request_log", "approx_distinct_clients_daily", "approx_top_requests")]
+    "reconcile_request_log", "approx_top_requests")]
 CASES += [(n, getattr(streams, n), getattr(broker_sql, n.upper())) for n in (
     "dedupe_stream", "client_sessions_stream", "route_replies_stream", "request_rate_stream",
     "top_names_hourly_stream", "broker_relay_stream")]
