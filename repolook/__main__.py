@@ -32,7 +32,7 @@ from repolook.streaming import jobs
 BATCH_QUERIES = {
     **{n: getattr(broker, n) for n in (
         "dedupe_broker_lines", "classify_broker_lines", "extract_requests", "extract_replies",
-        "quarantine_bad_lines", "number_clients", "route_replies", "render_request_lines",
+        "quarantine_bad_lines", "number_clients", "route_replies", "reply_delivery_daily", "render_request_lines",
         "first_request_per_batch", "parse_reply_bodies", "messages_per_batch", "request_volume_by_client_day",
         "top_requested_names_daily", "reply_latency", "unanswered_requests", "client_sessions",
         "broker_load_by_slot", "late_request_report", "reconcile_request_log", "client_activity_rank",
@@ -45,7 +45,8 @@ BATCH_QUERIES = {
         "parse_samples", "batch_gradient", "batch_gradient_by_model", "best_model_per_day",
         "gradient_report_lines", "linear_residuals", "residual_outliers", "feature_sums", "sample_feature_stats",
         "fit_linear_least_squares", "fit_linear_batch_gd", "sample_batch_counts", "producer_reject_rates",
-        "generate_linear_samples", "sampled_batch_gradient", "approx_label_quantiles")},
+        "generate_linear_samples", "sampled_batch_gradient", "approx_label_quantiles",
+        "unevaluable_models")},
     **{n: getattr(lookup, n) for n in (
         "train_lookup_classifier", "catalog_self_recall", "lookup_requests", "lookup_exact_match",
         "render_reply_lines", "nearest_catalog_name", "score_fixed_network", "network_gradient_step",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolook.functions.parse import strict_int
-from repolook.functions.timecols import batch_start
+from repolook.functions.timecols import batch_start, utc_day
 
 TAG_SEP = "---"
 FIELD_SEP = "--"
@@ -131,6 +131,18 @@ def route_replies(replies: DataFrame, registry: DataFrame) -> DataFrame:
                     F.col("conn_id").isNotNull().alias("deliverable"), "body"))
 
 
+def delivery_by_day(routed: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per broker and UTC day of arrival: accepted replies, how many reached a client slot,
+    how many had no such client, and the delivered share."""
+    days = replies.select("msg_id", utc_day(F.col("recv_at")).alias("day"))
+    return (routed.join(days, "msg_id")
+            .groupBy("broker_id", "day")
+            .agg(F.count(F.lit(1)).alias("n_replies"),
+                 F.count(F.when(F.col("deliverable"), 1)).alias("n_delivered"),
+                 F.count(F.when(~F.col("deliverable"), 1)).alias("n_undeliverable"))
+            .withColumn("delivered_share", F.col("n_delivered") / F.col("n_replies")))
+
+
 def first_request_per_batch(requests: DataFrame, seconds: int = 2) -> DataFrame:
     """Per broker and arrival batch, the earliest accepted request (ties: smallest msg_id)."""
     return (requests.withColumn("batch_start", batch_start(F.col("recv_at"), seconds))

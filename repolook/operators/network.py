@@ -40,6 +40,11 @@ def weights_frame(spark, w1: np.ndarray, w2: np.ndarray) -> DataFrame:
     return spark.createDataFrame(rows, "layer int, out_idx int, in_idx int, weight double")
 
 
+def one_hot(index: Column, n: int) -> Column:
+    """array<int> of length `n` with 1 at `index` and 0 elsewhere: the target of one class."""
+    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: (i == index).cast("int"))
+
+
 def _sigmoid_col(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 

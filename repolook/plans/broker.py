@@ -60,6 +60,14 @@ def route_replies(spark, tables_dir):
                              client_registry(spark, tables_dir))
 
 
+def reply_delivery_daily(spark, tables_dir):
+    """Share of accepted replies each broker could deliver, per day."""
+    parsed = parsed_lines(spark, tables_dir)
+    replies = msg.accepted_replies(parsed)
+    routed = msg.route_replies(replies, client_registry(spark, tables_dir))
+    return msg.delivery_by_day(routed, replies)
+
+
 def render_request_lines(spark, tables_dir):
     req = msg.accepted_requests(parsed_lines(spark, tables_dir))
     return req.select("msg_id", msg.render_request_line(F.col("client_id"), F.col("text")).alias("line"))

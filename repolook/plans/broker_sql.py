@@ -197,3 +197,9 @@ SELECT l.msg_id, l.broker_id, l.kind,
        CAST(CASE WHEN status = 'request' THEN 1 WHEN status = 'reply' THEN g.slot END AS INTEGER) AS target_slot,
        CASE WHEN status = 'request' THEN client_id || '--' || text WHEN status = 'reply' THEN body END AS forwarded
 FROM lines l LEFT JOIN registry g ON g.broker_id = l.broker_id AND g.client_no = l.client_no"""
+
+REPLY_DELIVERY_DAILY = LINES + """
+SELECT r.broker_id, r.day, count(*) AS n_replies, count(g.conn_id) AS n_delivered,
+       count(*) - count(g.conn_id) AS n_undeliverable, count(g.conn_id) / count(*) AS delivered_share
+FROM rep r LEFT JOIN registry g ON g.broker_id = r.broker_id AND g.client_no = r.client_no
+GROUP BY 1, 2"""

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repolook.functions.text import request_name
-from repolook.functions.timecols import MICROS_PER_SECOND, batch_start, floor_time
+from repolook.functions.timecols import MICROS_PER_SECOND, batch_start, floor_time, utc_day
 from repolook.operators import classifier as clf
 from repolook.operators import messages as msg
 from repolook.operators import online, regression as reg, timeline, traffic
 from repolook.sources import request_log as log_sink
 from repolook.sources.tables import BROKER_LINES, read_stream
+from repolook.session import path_exists
 from repolook.streaming.batches import BatchTable, fresh_rows, run_stream, seen_table
 
 
@@ -319,52 +320,74 @@ def gradient_reports(spark, out_dir):
 # ------------------------------------------------------------------ online learner
 
 def _moment_schema(dim=reg.DIM):
-    fields = ["batch_start timestamp", "n double"] + [f"sx{j} double" for j in range(dim)]
+    fields = ["batch_start timestamp", "day date", "n double"] + [f"sx{j} double" for j in range(dim)]
     fields += [f"sxx{j}_{k} double" for j in range(dim) for k in range(j, dim)]
     fields += [f"sxy{j} double" for j in range(dim)] + ["sy double", "syy double"]
     return _schema(", ".join(fields))
 
 
 MOMENT_PARTIAL = _moment_schema()
-STATE_SCHEMA = _schema("last_batch_start timestamp, n_batches bigint, weights array<double>, bias double")
+STATE_SCHEMA = _schema("last_batch_start timestamp, weights array<double>, bias double")
+
+
+def _merged_moments(p):
+    cols = [f for f in MOMENT_PARTIAL.fieldNames() if f not in ("batch_start", "day")]
+    return p.groupBy("batch_start").agg(*[F.sum(c).alias(c) for c in cols])
+
+
+def _write_days(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 def run_fit_linear(spark, tables_dir, out_dir, checkpoint, rate=reg.DECLARED_RATE, seconds=2, max_files=None):
     """One gradient step per 2-second window, weights carried from window to window.
 
-    Windows keep their moment sums, so a late sample reshapes its own window's
-    step exactly; after each micro-batch the model state is saved.
+    Windows keep their moment sums (partitioned by day), so a late sample reshapes
+    its own window's step exactly.  After each micro-batch the trajectory is
+    recomputed only from the first day the batch touched, starting from the
+    saved state at the end of the day before, and the model state is saved.
     """
-    partials = BatchTable(spark, f"{out_dir}/partials", MOMENT_PARTIAL)
+    partials = BatchTable(spark, f"{out_dir}/partials", MOMENT_PARTIAL, ("day",))
     states = BatchTable(spark, f"{out_dir}/state", STATE_SCHEMA)
     quarantine = BatchTable(spark, f"{out_dir}/quarantine", SAMPLE_QUARANTINE)
+    traj_path = f"{out_dir}/trajectory"
+    dim = reg.DIM
 
     def handle(batch, batch_id):
         rows = _fresh_samples(spark, out_dir, batch, batch_id)
         parsed = _parse_and_quarantine(rows, quarantine, batch_id)
-        sums = (reg.accepted(parsed).groupBy(batch_start(F.col("recv_at"), seconds).alias("batch_start"))
-                .agg(*reg.moment_aggs()))
+        start_col = batch_start(F.col("recv_at"), seconds)
+        sums = (reg.accepted(parsed).groupBy(start_col.alias("batch_start"))
+                .agg(*reg.moment_aggs()).withColumn("day", utc_day(F.col("batch_start"))))
         partials.write(sums, batch_id)
-        merged = _merged_moments(partials.read().filter(F.col("batch_id") <= batch_id))
-        last = (online.trajectory(merged, rate).orderBy(F.desc("batch_start")).limit(1)
-                .select(F.col("batch_start").alias("last_batch_start"), F.lit(None).cast("long").alias("n_batches"),
-                        "weights", "bias"))
-        count = merged.count()
-        states.write(last.withColumn("n_batches", F.lit(count).cast("long")), batch_id)
+        first_day = sums.agg(F.min("day")).first()[0]
         parsed.unpersist()
         rows.unpersist()
+        if first_day is None:
+            return
+        start = None
+        if path_exists(spark, traj_path):
+            before = spark.read.parquet(traj_path).filter(F.col("day") < F.lit(first_day))
+            last = before.orderBy(F.desc("batch_start")).select("weights", "bias").first()
+            if last is not None:
+                start = list(last.weights) + [last.bias]
+        merged = _merged_moments(partials.read().filter((F.col("day") >= F.lit(first_day))
+                                                        & (F.col("batch_id") <= batch_id)))
+        traj = online.trajectory(merged, rate, start, dim=dim).withColumn("day", utc_day(F.col("batch_start")))
+        _write_days(traj, traj_path)
+        end = (spark.read.parquet(traj_path).orderBy(F.desc("batch_start"))
+               .select(F.col("batch_start").alias("last_batch_start"), "weights", "bias").limit(1))
+        states.write(end, batch_id)
 
     run_stream(read_stream(spark, tables_dir, "sample_lines", max_files), handle, checkpoint, "fit_linear_stream")
 
 
-def _merged_moments(p):
-    cols = [f for f in MOMENT_PARTIAL.fieldNames() if f != "batch_start"]
-    return p.groupBy("batch_start").agg(*[F.sum(c).alias(c) for c in cols])
-
-
-def fit_linear_result(spark, out_dir, rate=reg.DECLARED_RATE):
-    merged = _merged_moments(BatchTable(spark, f"{out_dir}/partials", MOMENT_PARTIAL).read())
-    return online.trajectory(merged, rate).select("batch_start", "n", "loss", "weights", "bias")
+def fit_linear_result(spark, out_dir):
+    path = f"{out_dir}/trajectory"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], online.TRAJECTORY_SCHEMA)
+    return spark.read.parquet(path).select("batch_start", "n", "loss", "weights", "bias")
 
 
 def latest_state(spark, out_dir):

@@ -10,7 +10,7 @@ from tests.compare import duck, mismatches, rows, spark_pdf
 
 CASES = [(n, getattr(broker, n), getattr(broker_sql, n.upper())) for n in (
     "dedupe_broker_lines", "classify_broker_lines", "extract_requests", "extract_replies", "quarantine_bad_lines",
-    "number_clients", "route_replies", "render_request_lines", "first_request_per_batch", "parse_reply_bodies",
+    "number_clients", "route_replies", "reply_delivery_daily", "render_request_lines", "first_request_per_batch", "parse_reply_bodies",
     "messages_per_batch", "request_volume_by_client_day", "top_requested_names_daily", "broker_load_by_slot",
     "late_request_report", "client_activity_rank", "client_sessions", "reply_latency", "unanswered_requests",
     "reconcile_request_log", "approx_top_requests")]

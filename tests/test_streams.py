@@ -103,3 +103,12 @@ def test_fit_linear_state_saved_per_batch(spark, split_tables, scratch):
     assert [s.batch_id for s in states] == [0, 1, 2]
     final = jobs.fit_linear_result(spark, out).orderBy(F.desc("batch_start")).first()
     assert states[-1].weights == pytest.approx(final.weights, rel=1e-9)
+    whole = f"{scratch}/fit_whole"
+    jobs.run_fit_linear(spark, split_tables, whole, f"{scratch}/fit_whole_ck")
+    a = jobs.fit_linear_result(spark, out).orderBy("batch_start").collect()
+    b = jobs.fit_linear_result(spark, whole).orderBy("batch_start").collect()
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x.batch_start == y.batch_start and x.n == y.n
+        assert x.weights == pytest.approx(y.weights, rel=1e-9, abs=1e-15)
+        assert x.loss == pytest.approx(y.loss, rel=1e-9)
