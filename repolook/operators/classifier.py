@@ -78,8 +78,9 @@ def spread(df: DataFrame, key: str = "msg_id") -> DataFrame:
     short rows into a few tasks; scoring them is compute, not I/O, so it should
     use every core.  Only the few columns the scoring needs are shuffled.
     """
-    sc = df.sparkSession.sparkContext
-    parts = max(2 * sc.defaultParallelism, df.rdd.getNumPartitions())
+    spark = df.sparkSession
+    parts = max(2 * spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(parts, key) if key in df.columns else df
 
 
