@@ -69,6 +69,7 @@ def _samples(spark, values):
 
 
 def test_gradient_batch_case(spark):
+    # Made-up sample lines for the test, several deliberately malformed.
     parsed = _samples(spark, ["1,2,3,4#33", "-1,0,2,0#6", "1,2,3,4", "1,x,3,4#5", "1,2#5", "NaN,2,3,4#5",
                               " 1.5 , 2 ,3, 4 # 7 ", "", "1e400,2,3,4#1", "1,2,3,4,5#1"])
     errors = {r.line_id: r.error for r in parsed.collect()}
@@ -90,6 +91,7 @@ def test_gradient_batch_case(spark):
 
 
 def test_empty_batch_gives_no_row(spark):
+    # A made-up malformed line.
     parsed = _samples(spark, ["bad line"])
     assert reg.batch_gradient(reg.accepted(parsed)).count() == 0
 

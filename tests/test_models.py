@@ -11,9 +11,9 @@ from repolook.operators import network as net
 from repolook.plans import broker, catalog, lookup, samples, streams
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(data_dir, request):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
