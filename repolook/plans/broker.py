@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolook.functions.timecols import utc_day
 from repolook.operators import messages as msg
 from repolook.operators import traffic
 from repolook.sources import request_log as log_sink
@@ -147,7 +146,3 @@ def log_requests(spark, tables_dir, log_path: str | None = None):
     requests = msg.accepted_requests(parsed_lines(spark, tables_dir))
     log_sink.append_new_requests(spark, requests, log_path)
     return log_sink.read_log(spark, log_path)
-
-
-def day_of(col):
-    return utc_day(F.col(col))

@@ -12,7 +12,8 @@ LISTING_TEXT_COLUMNS = ["name", "description", "url", "language", "stars", "upda
 def read_listing_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A repository listing CSV with a header, every cell as text, plus its file position.
 
-    Cells keep their text exactly (no type inference).  `multi_line` allows
+    Cells keep their text exactly (no type inference); an empty cell reads as
+    missing, which the cleaner turns into 'nan'.  `multi_line` allows
     quoted line breaks, at the cost of reading each file in one task.
     The position `row_id` orders rows by file, then by offset inside it.
     """

@@ -63,3 +63,27 @@ def test_catalog_csv_parses_back(spark, data_dir, scratch):
     assert clean.select(*cat.CATALOG_FIELDS).exceptAll(back).count() == 0
     lines = catalog.export_catalog_csv(spark, tables).filter("line_no > 0")
     assert lines.count() == clean.count()
+
+
+def test_listing_csv_read_write(spark, scratch):
+    from repolook.sources.files import read_delimited, read_listing_csv, write_csv
+    # Made-up listing rows with quotes, commas and empty cells.
+    rows = [("Tiny-Vector", 'Says "hi", twice', "https://repos.example.com/a/tiny-vector", "C", "1,204", ""),
+            ("x", "", "https://repos.example.com/b/x", None, "3.4k", "2024-01-02")]
+    df = spark.createDataFrame(rows, "name string, description string, url string, language string, "
+                                     "stars string, updated string")
+    write_csv(df.coalesce(1), f"{scratch}/listing")
+    back = read_listing_csv(spark, f"{scratch}/listing").orderBy("row_id").collect()
+    # An empty cell reads as missing, which the cleaner turns into 'nan'.
+    assert [(r.name, r.description, r.stars) for r in back] == [(a, b or None, e) for a, b, _, _, e, _ in rows]
+    blind = read_delimited(spark, f"{scratch}/listing").collect()
+    # Read quote-blind, the quoted cell is cut at its inner comma and its quote marks stay.
+    assert blind[0]["description"] == '"Says ""hi""'
+
+
+def test_one_hot_and_positions(spark):
+    from repolook.operators.catalog import select_positions
+    from repolook.operators.network import one_hot
+    df = spark.createDataFrame([(2, "a", "b")], "k int, x string, y string")
+    assert df.select(one_hot(F.col("k"), 4).alias("t")).first().t == [0, 0, 1, 0]
+    assert select_positions(df, [2, 0]).columns == ["y", "k"]

@@ -100,6 +100,7 @@ def test_fit_linear_state_saved_per_batch(spark, split_tables, scratch):
     out = f"{scratch}/fit"
     jobs.run_fit_linear(spark, split_tables, out, f"{scratch}/fit_ck", max_files=1)
     states = spark.read.parquet(f"{out}/state").orderBy("batch_id").collect()
+    assert jobs.latest_state(spark, out).first().batch_id == 2
     assert [s.batch_id for s in states] == [0, 1, 2]
     final = jobs.fit_linear_result(spark, out).orderBy(F.desc("batch_start")).first()
     assert states[-1].weights == pytest.approx(final.weights, rel=1e-9)
