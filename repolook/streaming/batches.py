@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repolook.functions.timecols import utc_day
 from repolook.session import path_exists
 
 BATCH_COL = "batch_id"
@@ -52,21 +51,22 @@ def fresh_rows(batch: DataFrame, batch_id: int, seen: BatchTable, key: str, time
     """Rows of this micro-batch whose key no earlier micro-batch delivered.
 
     A replay repeats its original's every column, its arrival time included, so
-    only earlier keys of the same arrival day can match; `seen` is partitioned
-    by that day and only those days are read.  `seen` must hold `key` and
-    `seen_day`; the caller records the returned rows in it.
+    only earlier keys of the same arrival hour can match; `seen` is partitioned
+    by that hour and only the hours in this batch are read.  `seen` must hold
+    `key` and `seen_hour`; the caller records the returned rows in it.
     """
-    rows = batch.dropDuplicates([key]).withColumn("seen_day", utc_day(F.col(time_col)))
-    days = [r[0] for r in rows.select("seen_day").distinct().collect()]
-    if not days:
+    hour = F.floor(F.unix_micros(F.col(time_col)) / F.lit(3600 * 1_000_000)).cast("long")
+    rows = batch.dropDuplicates([key]).withColumn("seen_hour", hour)
+    hours = [r[0] for r in rows.select("seen_hour").distinct().collect()]
+    if not hours:
         return rows
-    prior = seen.read_before(batch_id).filter(F.col("seen_day").isin(days)).select(key, "seen_day")
-    return rows.join(prior, [key, "seen_day"], "left_anti")
+    prior = seen.read_before(batch_id).filter(F.col("seen_hour").isin(hours)).select(key, "seen_hour")
+    return rows.join(prior, [key, "seen_hour"], "left_anti")
 
 
 def seen_table(spark: SparkSession, path: str, key: str) -> BatchTable:
-    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("seen_day", T.DateType())])
-    return BatchTable(spark, path, schema, ("seen_day",))
+    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("seen_hour", T.LongType())])
+    return BatchTable(spark, path, schema, ("seen_hour",))
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

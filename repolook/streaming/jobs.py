@@ -45,7 +45,7 @@ QUARANTINE_SCHEMA = _schema("msg_id bigint, broker_id bigint, recv_at timestamp,
 def _fresh_lines(spark, out_dir, batch, batch_id, key="msg_id", time_col="recv_at"):
     seen = seen_table(spark, f"{out_dir}/_seen", key)
     rows = fresh_rows(batch, batch_id, seen, key, time_col).persist()
-    seen.write(rows.select(key, "seen_day"), batch_id)
+    seen.write(rows.select(key, "seen_hour"), batch_id)
     return rows
 
 
