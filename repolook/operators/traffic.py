@@ -146,7 +146,7 @@ def reconcile_request_log(log: DataFrame, lines: DataFrame, parsed: DataFrame) -
     horizon = logged.agg(F.max("logged_at")).first()[0]
     out = [counts.filter(F.col("n_log_rows") >= 2)
            .select("msg_id", F.lit("duplicated").alias("status"), "n_log_rows"),
-           counts.join(lines.select("msg_id").distinct(), "msg_id", "left_anti")
+           counts.join(lines.select("msg_id"), "msg_id", "left_anti")
            .select("msg_id", F.lit("orphan").alias("status"), "n_log_rows")]
     if horizon is not None:
         window = accepted_requests(parsed).filter(F.col("recv_at") <= F.lit(horizon))
