@@ -72,13 +72,14 @@ def score_columns(df: DataFrame, inputs: list[Column], w1: np.ndarray, w2: np.nd
         for h in range(n_hidden):
             if w2[k, h] != 0:
                 z = z + F.lit(float(w2[k, h])) * F.col(f"_a{h}")
-        outs.append(_sigmoid_col(z))
-    df = df.select("*", F.array(*outs).alias("_o"))
-    rounded = F.transform("_o", lambda v: F.round(v, decimals))
+        outs.append(_sigmoid_col(z).alias(f"_o{k}"))
+    df = df.select("*", *outs)
+    rounded = F.array(*[F.round(F.col(f"_o{k}"), decimals) for k in range(n_out)])
     df = df.withColumn("_r", rounded)
     df = df.withColumn("top_class", (F.array_position("_r", F.array_max("_r")) - 1).cast("int"))
-    df = df.withColumn("top_score", F.array_max("_o"))
-    drop = [f"_x{i}" for i in range(n_in)] + [f"_a{h}" for h in range(n_hidden)] + ["_o", "_r"]
+    df = df.withColumn("top_score", F.greatest(*[F.col(f"_o{k}") for k in range(n_out)]))
+    drop = ([f"_x{i}" for i in range(n_in)] + [f"_a{h}" for h in range(n_hidden)]
+            + [f"_o{k}" for k in range(n_out)] + ["_r"])
     return df.drop(*drop)
 
 
