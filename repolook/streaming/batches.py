@@ -21,15 +21,23 @@ class BatchTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: tuple[str, ...] = ()):
+                 partition_by: tuple[str, ...] = (), spread_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = tuple(partition_by) + (BATCH_COL,)
+        self.extra = tuple(partition_by)
+        self.spread_by = tuple(spread_by)
+        self.partition_by = self.extra + (BATCH_COL,)
         self._full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        (df.select(*self.schema.fieldNames()).withColumn(BATCH_COL, F.lit(int(batch_id)))
+        out = df.select(*self.schema.fieldNames())
+        if self.extra:
+            # Range-partition on the folder columns (then `spread_by`), so each folder
+            # gets about one file per batch while a large folder still spans several tasks.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            out = out.repartitionByRange(n, *self.extra, *self.spread_by)
+        (out.withColumn(BATCH_COL, F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by).parquet(self.path))
 
@@ -66,7 +74,7 @@ def fresh_rows(batch: DataFrame, batch_id: int, seen: BatchTable, key: str, time
 
 def seen_table(spark: SparkSession, path: str, key: str) -> BatchTable:
     schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("seen_hour", T.LongType())])
-    return BatchTable(spark, path, schema, ("seen_hour",))
+    return BatchTable(spark, path, schema, ("seen_hour",), (key,))
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
