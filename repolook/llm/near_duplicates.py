@@ -10,11 +10,11 @@ first groups), in its own band and the next, so a similar pair meets in one band
 A pair exactly at the limit agrees on a given group with probability above 0.7; that it
 shares no signature at all has a chance below one in a thousand million.
 
-Signatures only propose pairs.  A 128-bit sketch drops pairs that are far apart (it
-mistakes a linked pair with a chance below 1e-8), and the shingle sets themselves decide.
+Signatures only propose pairs.  A 2048-bit sketch drops pairs that are far apart (it
+mistakes a linked pair with a chance below 1e-9), and the shingle sets themselves decide.
 
 No group is expanded into all its pairs: sets that share a signature are first compared
-with the smallest of them, and then only across components that are still apart.
+with the most central of them, and then only across components that are still apart.
 
 Defined cases: documents with equal shingle sets are one node; fewer than five words
 form one shingle; null texts and texts without words are linked with nothing; documents
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolook.llm.common import map_batches, read, slices, texts, written
@@ -39,16 +39,16 @@ PERCENT = 80
 GROUPS = 17
 SHINGLES_PER_PART = 2.0
 PAIRS_OF_PARTS = ((0, 1), (0, 2), (1, 2))
-#: One-bit min-hashes disagree on 10 % of 128 bits at the limit; 40 is nearly eight deviations above.
-SKETCH_BITS = 128
-MOST_DIFFERENT_BITS = 40
+#: One-bit min-hashes disagree on 10 % of the bits at the limit; more than 291 of 2048 have a chance below 1e-9.
+SKETCH_BITS = 2048
+MOST_DIFFERENT_BITS = 291
 
 _RNG = np.random.default_rng(20240613)
 _BYTE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _PLACE = _RNG.integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SKETCH = _RNG.integers(1, 1 << 63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SKETCH = _RNG.integers(0, 1 << 31, SKETCH_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -88,14 +88,18 @@ class Shingler:
         return np.unique(mix(shingles))
 
 
-def sketch(shingles: np.ndarray) -> tuple[int, int]:
-    """One bit of each of 128 min-hashes, as two signed longs."""
-    least = np.full(SKETCH_BITS, np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), 4096):
-        least = np.minimum(least, (shingles[i:i + 4096, None] * _SKETCH).min(axis=0))
-    bits = np.packbits((mix(least) & np.uint64(1)).astype(np.uint8))
-    low, high = bits.view("<i8").tolist()
-    return low, high
+def sketch(shingles: np.ndarray) -> list[int]:
+    """One bit of each of the min-hashes, as signed longs."""
+    least, short = np.full(SKETCH_BITS, 0xFFFFFFFF, np.uint32), (shingles >> np.uint64(32)).astype(np.uint32)
+    for i in range(0, len(short), 64):  # small enough for a core's cache
+        np.minimum(least, (short[i:i + 64, None] * _SKETCH).min(axis=0), out=least)
+    bits = np.packbits((mix(least.astype(np.uint64)) & np.uint64(1)).astype(np.uint8))
+    return bits.view("<i8").tolist()
+
+
+def far_bits(a: str, b: str) -> Column:
+    """In how many bits two sketch columns differ."""
+    return sum((F.bit_count(F.expr(f"get({a}, {i}) ^ get({b}, {i})")) for i in range(SKETCH_BITS // 64)), F.lit(0))
 
 
 def band(size: int) -> int:
@@ -134,14 +138,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
             s = shingler(text)
             if len(s):
-                low, high = sketch(s)
-                rows.append((key, len(s), int(mix(s).sum(dtype=np.uint64).view(np.int64)), low, high,
+                rows.append((key, len(s), int(mix(s).sum(dtype=np.uint64).view(np.int64)), sketch(s),
                              signatures(s).view(np.int64)))
             else:
-                rows.append((key, 0, 0, 0, 0, []))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+                rows.append((key, 0, 0, [], []))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                                         names=["key", "n_shingles", "content", "low", "high", "signatures"])
+                                         names=["key", "n_shingles", "content", "sketch", "signatures"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,21 +168,27 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, `n_shingles` and `component_id`, the smallest key reachable by links."""
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    described = written(map_batches(docs, _describe, "key long, n_shingles long, content long, low long, high long,"
+    described = written(map_batches(docs, _describe, "key long, n_shingles long, content long, sketch array<long>,"
                                     " signatures array<long>"), "signatures")
     # Equal sets become one node, named by the smallest key.
     nodes = written(described.where("n_shingles > 0").groupBy("content", "n_shingles").agg(
-        F.min_by(F.struct("key", "low", "high", "signatures"), "key").alias("node")).select("content", "n_shingles", "node.*"), "nodes")
-    emitted = nodes.select("key", "n_shingles", "low", "high", F.explode("signatures").alias("signature"))
-    shared = emitted.groupBy("signature").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first != last")
-    members = written(emitted.join(shared.select("signature", "first"), "signature"), "members")
-
-    sketches = nodes.select("key", "low", "high")
-    near = (F.bit_count(F.expr("low ^ low_b")) + F.bit_count(F.expr("high ^ high_b"))) <= MOST_DIFFERENT_BITS
-    renamed = {"key": "key_b", "low": "low_b", "high": "high_b", "n_shingles": "n_b"}
-    stars = written(members.where("key != first").select("first", "key", "low", "high").distinct()
-                    .join(sketches.withColumnsRenamed(renamed), F.col("first") == F.col("key_b"))
-                    .where(near).select(F.col("first").alias("a"), F.col("key").alias("b")), "pairs")
+        F.min_by(F.struct("key", "sketch", "signatures"), "key").alias("node")).select("content", "n_shingles", "node.*"), "nodes")
+    emitted = nodes.select("key", F.explode("signatures").alias("signature"))
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("signature"))
+    members = written(emitted.withColumn("sharing", sharing).where("sharing > 1"), "members")
+    # The original of a family of copies shares more with each copy than the copies do with each other.
+    central = members.groupBy("key").agg(F.sum("sharing").alias("weight"))
+    firsts = members.select("signature", "key").join(central, "key").groupBy("signature").agg(
+        F.max(F.struct("weight", "key")).alias("top")).select("signature", F.col("top.key").alias("first"))
+
+    sets = nodes.select("key", "n_shingles", "sketch")
+    other = sets.withColumnsRenamed({"key": "key_b", "n_shingles": "n_b", "sketch": "sketch_b"})
+    near = ((far_bits("sketch", "sketch_b") <= MOST_DIFFERENT_BITS)
+            & (100 * F.col("n_shingles") >= PERCENT * F.col("n_b")) & (100 * F.col("n_b") >= PERCENT * F.col("n_shingles")))
+    stars = written(members.join(firsts, "signature").where("key != first")
+                    .select(F.least("first", "key").alias("key"), F.greatest("first", "key").alias("key_b")).distinct()
+                    .join(sets, "key").join(other, "key_b").where(near)
+                    .select(F.col("key").alias("a"), F.col("key_b").alias("b")), "pairs")
     links = written(linked(stars, docs), "links")
     components = written(connected_components(links), "components")
 
@@ -187,10 +196,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     placed = (members.join(components.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
     apart = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    placed = written(placed.join(apart.select("signature"), "signature", "left_semi"), "apart")
-    similar_size = (100 * F.col("n_shingles") >= PERCENT * F.col("n_b")) & (100 * F.col("n_b") >= PERCENT * F.col("n_shingles"))
-    across = (placed.join(placed.withColumnsRenamed(renamed | {"component": "component_b"}), "signature")
-              .where((F.col("component") < F.col("component_b")) & near & similar_size)
+    placed = written(placed.join(apart.select("signature"), "signature", "left_semi").join(sets, "key"), "apart")
+    across = (placed.join(placed.select("signature", F.col("component").alias("component_b"), F.col("key").alias("key_b"),
+                                        F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b")), "signature")
+              .where((F.col("component") < F.col("component_b")) & near)
               .select(F.least("key", "key_b").alias("a"), F.greatest("key", "key_b").alias("b")).distinct())
     more = written(linked(written(across.join(stars, ["a", "b"], "left_anti"), "pairs"), docs), "links")
     if more.head(1):
