@@ -63,7 +63,11 @@ def main(argv: list[str] | None = None) -> int:
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("job")
     p.add_argument("name", nargs="?")
-    p.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
+    p.add_argument("--tables", help="folder of <table>.parquet inputs")
+    p.add_argument("--csv", help="clean-catalog: read the listing from this CSV file or folder instead")
+    p.add_argument("--multi-line", action="store_true", help="the CSV has line breaks inside quoted cells")
+    p.add_argument("--interval", help="streams: keep running with one batch per interval, such as '2 seconds'")
+    p.add_argument("--max-files", type=int, help="streams: most input files per batch")
     p.add_argument("--out", help="output folder")
     p.add_argument("--checkpoint", help="stream checkpoint folder")
     p.add_argument("--model", help="model folder (lookup catalog and classifier)")
@@ -75,11 +79,16 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--max-classes", type=int, default=cat.LOOKUP_CLASSES)
     p.add_argument("--master")
     a = p.parse_args(argv)
+    if not (a.tables or a.csv and a.job == "clean-catalog"):
+        p.error("--tables is required")
     spark = build_session(f"repolook-{a.job}", a.master)
+    for setting, value in (("interval", a.interval), ("maxFilesPerBatch", a.max_files)):
+        if value:
+            spark.conf.set(f"spark.repolook.stream.{setting}", str(value))
     t = a.tables
 
     if a.job == "clean-catalog":
-        listing = read_table(spark, t, "repo_listing")
+        listing = files.read_listing_csv(spark, a.csv, a.multi_line) if a.csv else read_table(spark, t, "repo_listing")
         clean = cat.clean_catalog_first_n(listing, a.first_n) if a.first_n else cat.clean_catalog(listing)
         files.write_csv(clean, a.out, order_by="row_id", columns=cat.CATALOG_FIELDS)
     elif a.job == "build-catalog":
@@ -93,7 +102,8 @@ def main(argv: list[str] | None = None) -> int:
         files.write_table(broker.dedupe_broker_lines(spark, t), a.out)
     elif a.job == "log-requests":
         _seed_log(spark, t, a.log)
-        log_sink.append_new_requests(spark, msg.accepted_requests(broker.parsed_lines(spark, t)), a.log)
+        log_sink.append_new_requests(spark, msg.accepted_requests(
+            broker.parsed_lines(spark, t, "client_id text", "request")), a.log)
     elif a.job == "query":
         files.write_table(BATCH_QUERIES[a.name](spark, t), a.out)
     elif a.job == "lookup-stream":

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits only; no blanks.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits only; no blanks, and no line break at the end.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # A decimal number: optional sign, digits with at most one point (at least one
 # digit), optional exponent; or NaN, or a signed Infinity.
-NUMBER_TEXT = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+NUMBER_TEXT = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 
 
 def strict_int(c: Column) -> Column:

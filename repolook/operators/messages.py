@@ -86,9 +86,13 @@ def extract_requests(parsed: DataFrame) -> DataFrame:
             .select("msg_id", "broker_id", "slot", "sent_at", "recv_at", "client_id", "text", "error"))
 
 
+REQUEST_COLUMNS = ["msg_id", "broker_id", "slot", "sent_at", "recv_at", "client_id", "text"]
+REPLY_COLUMNS = ["msg_id", "broker_id", "slot", "recv_at", "client_no", "body"]
+
+
 def accepted_requests(parsed: DataFrame) -> DataFrame:
-    return (parsed.filter(F.col("status") == "request")
-            .select("msg_id", "broker_id", "slot", "sent_at", "recv_at", "client_id", "text"))
+    """Accepted requests, with those of `REQUEST_COLUMNS` that `parsed` holds."""
+    return parsed.filter(F.col("status") == "request").select(*[c for c in REQUEST_COLUMNS if c in parsed.columns])
 
 
 def extract_replies(parsed: DataFrame) -> DataFrame:
@@ -98,8 +102,8 @@ def extract_replies(parsed: DataFrame) -> DataFrame:
 
 
 def accepted_replies(parsed: DataFrame) -> DataFrame:
-    return (parsed.filter(F.col("status") == "reply")
-            .select("msg_id", "broker_id", "slot", "recv_at", "client_no", "body"))
+    """Accepted replies, with those of `REPLY_COLUMNS` that `parsed` holds."""
+    return parsed.filter(F.col("status") == "reply").select(*[c for c in REPLY_COLUMNS if c in parsed.columns])
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -131,12 +135,13 @@ def route_replies(replies: DataFrame, registry: DataFrame) -> DataFrame:
                     F.col("conn_id").isNotNull().alias("deliverable"), "body"))
 
 
-def delivery_by_day(routed: DataFrame, replies: DataFrame) -> DataFrame:
+def delivery_by_day(replies: DataFrame, registry: DataFrame) -> DataFrame:
     """Per broker and UTC day of arrival: accepted replies, how many reached a client slot,
     how many had no such client, and the delivered share."""
-    days = replies.select("msg_id", utc_day(F.col("recv_at")).alias("day"))
-    return (routed.join(days, "msg_id")
-            .groupBy("broker_id", "day")
+    known = registry.select("broker_id", "client_no", F.lit(True).alias("known"))
+    return (replies.join(known, ["broker_id", "client_no"], "left")
+            .withColumn("deliverable", F.coalesce("known", F.lit(False)))
+            .groupBy("broker_id", utc_day(F.col("recv_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_replies"),
                  F.count(F.when(F.col("deliverable"), 1)).alias("n_delivered"),
                  F.count(F.when(~F.col("deliverable"), 1)).alias("n_undeliverable"))

@@ -113,41 +113,37 @@ def unevaluable_models(models: DataFrame, dim: int = DIM) -> DataFrame:
     return models.select("model_id", "name", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def gradient_by_model(samples: DataFrame, models: list[tuple[int, list[float], float]],
-                      group_col: Column, group_name: str, dim: int = DIM,
-                      models_per_pass: int = 32) -> DataFrame:
-    """Gradient and loss of each model per group, `models_per_pass` models per scan.
+def gradient_by_model(samples: DataFrame, models: DataFrame, group_col: Column, group_name: str,
+                      dim: int = DIM) -> DataFrame:
+    """Gradient and loss of every evaluable model per group, from one scan of the samples.
 
-    Models are parameters: each becomes literal columns, so a scan evaluates a
-    whole chunk of models in one codegen'd aggregation with no join.
+    A scan yields each group's mean products of features and of residuals under the
+    producers' true model.  A model that differs from it by d has the residual r + d.z with
+    z = (x, 1), so its means follow from these few numbers, however many models there are.
     """
-    results = []
-    for start in range(0, len(models), models_per_pass):
-        chunk = models[start:start + models_per_pass]
-        aggs = []
-        for mid, w, b in chunk:
-            for name, c in zip(GRADIENT_FIELDS, gradient_aggs(error_term(w, b), dim)):
-                aggs.append(c.alias(f"m{mid}__{name}"))
-        wide = samples.groupBy(group_col.alias(group_name)).agg(*aggs)
-        rows = F.explode(F.array(*[
-            F.struct(F.lit(mid).cast("long").alias("model_id"), F.col(f"m{mid}__n").alias("n"),
-                     F.col(f"m{mid}__grad_w").alias("grad_w"), F.col(f"m{mid}__grad_b").alias("grad_b"),
-                     F.col(f"m{mid}__loss").alias("loss"))
-            for mid, _, _ in chunk]))
-        results.append(wide.select(group_name, rows.alias("r"))
-                       .select("r.model_id", group_name, "r.n", "r.grad_w", "r.grad_b", "r.loss"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def collect_models(models: DataFrame, dim: int = DIM, max_models: int = 100_000):
-    """Evaluable models as (model_id, weights, bias) parameters, refusing an oversized registry."""
-    rows = evaluable_models(models, dim).select("model_id", "weights", "bias").limit(max_models + 1).collect()
-    if len(rows) > max_models:
-        raise ValueError(f"more than {max_models} models to evaluate")
-    return [(int(r.model_id), [float(v) for v in r.weights], float(r.bias)) for r in rows]
+    z = [*feature_cols(dim), F.lit(1.0)]
+    r = error_term(TRUE_WEIGHTS, TRUE_BIAS)
+    moments = samples.groupBy(group_col.alias(group_name)).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(r * r).alias("rr"),
+        *[F.avg(r * z[i]).alias(f"r{i}") for i in range(dim + 1)],
+        *[F.avg(z[i] * z[j]).alias(f"z{i}_{j}") for i in range(dim + 1) for j in range(i, dim + 1)])
+    known = evaluable_models(models, dim).select(
+        F.col("model_id").cast("long").alias("model_id"),
+        *[(F.col("weights")[i] - F.lit(TRUE_WEIGHTS[i])).alias(f"d{i}") for i in range(dim)],
+        (F.col("bias") - F.lit(TRUE_BIAS)).alias(f"d{dim}"))
+    # One row for each model and group is what is asked for.
+    both = known.crossJoin(moments)
+    means = []
+    for i in range(dim + 1):
+        mean = F.col(f"r{i}")
+        for j in range(dim + 1):
+            mean = mean + F.col(f"d{j}") * F.col(f"z{min(i, j)}_{max(i, j)}")
+        means.append(mean)
+    loss = F.col("rr")
+    for i in range(dim + 1):
+        loss = loss + F.col(f"d{i}") * (F.col(f"r{i}") + means[i])
+    return both.select("model_id", group_name, "n", F.array(*means[:dim]).alias("grad_w"),
+                       means[dim].alias("grad_b"), (loss / 2).alias("loss"))
 
 
 def model_params(models: DataFrame, model_id: int) -> tuple[list[float], float]:

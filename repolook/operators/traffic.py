@@ -84,8 +84,33 @@ def client_activity_rank(parsed: DataFrame) -> DataFrame:
     counts = (accepted_requests(parsed)
               .groupBy("broker_id", utc_day(F.col("recv_at")).alias("day"), "client_id")
               .agg(F.count(F.lit(1)).alias("n_requests")))
+    # Ranks belong to the few distinct counts, so a broker with many clients is not sorted in one task.
     w = Window.partitionBy("broker_id", "day").orderBy(F.desc("n_requests"))
-    return counts.withColumn("rank_no", F.dense_rank().over(w).cast("int"))
+    places = (counts.select("broker_id", "day", "n_requests").distinct()
+              .withColumn("rank_no", F.dense_rank().over(w).cast("int")))
+    return (counts.join(places, ["broker_id", "day", "n_requests"])
+            .select("broker_id", "day", "client_id", "n_requests", "rank_no"))
+
+
+def late_requests(requests: DataFrame, delay_s: float) -> DataFrame:
+    """Add `watermark` and `is_late` to requests with a send time, judged in the order of arrival.
+
+    The watermark is the latest send time among requests that arrived before, minus
+    `delay_s`; a request sent before it is late.  Running maxima are taken per minute of
+    arrival and then over the minutes, so the result does not depend on how rows were
+    delivered, and no task sorts more than a minute.
+    """
+    minute = F.floor(F.unix_micros("recv_at") / F.lit(60 * MICROS_PER_SECOND))
+    rows = requests.withColumn("_minute", minute)
+    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    tops = (rows.groupBy("_minute").agg(F.max("sent_at").alias("_top"))
+            .select("_minute", F.max("_top").over(before).alias("_earlier")))
+    inside = Window.partitionBy("_minute").orderBy("recv_at", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest("_earlier", F.max("sent_at").over(inside))
+    mark = F.timestamp_micros(F.unix_micros(latest) - F.lit(int(delay_s * MICROS_PER_SECOND)))
+    return (rows.join(tops, "_minute").withColumn("watermark", mark)
+            .withColumn("is_late", F.coalesce(F.col("sent_at") < F.col("watermark"), F.lit(False)))
+            .drop("_minute", "_earlier"))
 
 
 def _numbered_traffic(parsed: DataFrame) -> DataFrame:

@@ -16,14 +16,21 @@ def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.dedupe_lines(read_table(spark, tables_dir, "broker_lines"))
 
 
-def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classified lines, one per msg_id.
+def all_parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classified lines, replayed copies included."""
+    return msg.parse_lines(read_table(spark, tables_dir, "broker_lines"))
 
-    Lines are classified before copies are dropped: copies are identical, so the
-    result is the same, and the de-duplicating shuffle then carries only the
-    derived columns a query uses instead of the raw line text.
+
+def parsed_lines(spark: SparkSession, tables_dir: str, columns: str, *statuses: str) -> DataFrame:
+    """Classified lines of the given statuses (default: all), one per msg_id, with `columns` besides.
+
+    Copies of a line are identical, so lines are filtered and cut to the wanted
+    columns first, and equal rows are then dropped by hashing.
     """
-    return msg.dedupe_lines(msg.parse_lines(read_table(spark, tables_dir, "broker_lines")))
+    parsed = all_parsed_lines(spark, tables_dir)
+    if statuses:
+        parsed = parsed.filter(F.col("status").isin(*statuses))
+    return parsed.select("msg_id", "status", *columns.split()).distinct()
 
 
 def client_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,19 +42,19 @@ def dedupe_broker_lines(spark, tables_dir):
 
 
 def classify_broker_lines(spark, tables_dir):
-    return msg.classify_lines(parsed_lines(spark, tables_dir))
+    return msg.classify_lines(all_parsed_lines(spark, tables_dir)).distinct()
 
 
 def extract_requests(spark, tables_dir):
-    return msg.extract_requests(parsed_lines(spark, tables_dir))
+    return msg.extract_requests(all_parsed_lines(spark, tables_dir)).distinct()
 
 
 def extract_replies(spark, tables_dir):
-    return msg.extract_replies(parsed_lines(spark, tables_dir))
+    return msg.extract_replies(all_parsed_lines(spark, tables_dir)).distinct()
 
 
 def quarantine_bad_lines(spark, tables_dir):
-    return msg.quarantine(parsed_lines(spark, tables_dir))
+    return msg.quarantine(all_parsed_lines(spark, tables_dir)).distinct()
 
 
 def number_clients(spark, tables_dir):
@@ -55,79 +62,82 @@ def number_clients(spark, tables_dir):
 
 
 def route_replies(spark, tables_dir):
-    return msg.route_replies(msg.accepted_replies(parsed_lines(spark, tables_dir)),
+    return msg.route_replies(msg.accepted_replies(parsed_lines(spark, tables_dir, "broker_id slot recv_at client_no body", "reply")),
                              client_registry(spark, tables_dir))
 
 
 def reply_delivery_daily(spark, tables_dir):
     """Share of accepted replies each broker could deliver, per day."""
-    parsed = parsed_lines(spark, tables_dir)
-    replies = msg.accepted_replies(parsed)
-    routed = msg.route_replies(replies, client_registry(spark, tables_dir))
-    return msg.delivery_by_day(routed, replies)
+    replies = msg.accepted_replies(parsed_lines(spark, tables_dir, "broker_id recv_at client_no", "reply"))
+    return msg.delivery_by_day(replies, client_registry(spark, tables_dir))
 
 
 def render_request_lines(spark, tables_dir):
-    req = msg.accepted_requests(parsed_lines(spark, tables_dir))
+    req = msg.accepted_requests(parsed_lines(spark, tables_dir, "client_id text", "request"))
     return req.select("msg_id", msg.render_request_line(F.col("client_id"), F.col("text")).alias("line"))
 
 
 def first_request_per_batch(spark, tables_dir):
-    return msg.first_request_per_batch(msg.accepted_requests(parsed_lines(spark, tables_dir)))
+    return msg.first_request_per_batch(
+        msg.accepted_requests(parsed_lines(spark, tables_dir, "broker_id recv_at client_id text", "request")))
 
 
 def parse_reply_bodies(spark, tables_dir):
-    return msg.parse_reply_bodies(msg.accepted_replies(parsed_lines(spark, tables_dir)))
+    return msg.parse_reply_bodies(msg.accepted_replies(parsed_lines(spark, tables_dir, "body", "reply")))
 
 
 def messages_per_batch(spark, tables_dir):
-    return traffic.messages_per_batch(parsed_lines(spark, tables_dir))
+    return traffic.messages_per_batch(parsed_lines(spark, tables_dir, "broker_id recv_at"))
 
 
 def request_volume_by_client_day(spark, tables_dir):
-    return traffic.request_volume_by_client_day(parsed_lines(spark, tables_dir))
+    return traffic.request_volume_by_client_day(
+        parsed_lines(spark, tables_dir, "broker_id recv_at client_id text", "request"))
 
 
 def top_requested_names_daily(spark, tables_dir):
-    return traffic.top_requested_names_daily(parsed_lines(spark, tables_dir))
+    return traffic.top_requested_names_daily(parsed_lines(spark, tables_dir, "recv_at text", "request"))
 
 
 def reply_latency(spark, tables_dir):
-    return traffic.reply_latency(parsed_lines(spark, tables_dir))
+    return traffic.reply_latency(
+        parsed_lines(spark, tables_dir, "broker_id recv_at client_id client_no", "request", "reply"))
 
 
 def unanswered_requests(spark, tables_dir):
-    return traffic.unanswered_requests(parsed_lines(spark, tables_dir))
+    return traffic.unanswered_requests(
+        parsed_lines(spark, tables_dir, "broker_id recv_at client_id client_no", "request", "reply"))
 
 
 def client_sessions(spark, tables_dir):
-    return traffic.client_sessions(parsed_lines(spark, tables_dir))
+    return traffic.client_sessions(parsed_lines(spark, tables_dir, "broker_id recv_at client_id", "request"))
 
 
 def broker_load_by_slot(spark, tables_dir):
-    return traffic.broker_load_by_slot(parsed_lines(spark, tables_dir))
+    return traffic.broker_load_by_slot(parsed_lines(spark, tables_dir, "broker_id slot recv_at"))
 
 
 def late_request_report(spark, tables_dir):
-    return traffic.late_request_report(parsed_lines(spark, tables_dir))
+    return traffic.late_request_report(parsed_lines(spark, tables_dir, "broker_id sent_at recv_at", "request"))
 
 
 def reconcile_request_log(spark, tables_dir):
     return traffic.reconcile_request_log(read_table(spark, tables_dir, "request_log"),
                                          read_table(spark, tables_dir, "broker_lines"),
-                                         parsed_lines(spark, tables_dir))
+                                         parsed_lines(spark, tables_dir, "recv_at", "request"))
 
 
 def client_activity_rank(spark, tables_dir):
-    return traffic.client_activity_rank(parsed_lines(spark, tables_dir))
+    return traffic.client_activity_rank(parsed_lines(spark, tables_dir, "broker_id recv_at client_id", "request"))
 
 
 def approx_distinct_clients_daily(spark, tables_dir):
-    return traffic.approx_distinct_clients_daily(parsed_lines(spark, tables_dir))
+    return traffic.approx_distinct_clients_daily(
+        parsed_lines(spark, tables_dir, "broker_id recv_at client_id", "request"))
 
 
 def approx_top_requests(spark, tables_dir):
-    return traffic.heavy_request_names(parsed_lines(spark, tables_dir))
+    return traffic.heavy_request_names(parsed_lines(spark, tables_dir, "text", "request"))
 
 
 def approx_latency_quantiles(spark, tables_dir):
@@ -143,6 +153,6 @@ def log_requests(spark, tables_dir, log_path: str | None = None):
     if log_path is None:
         log_path = work_path(spark, "request_log", log_sink.folder_key(tables_dir))
         log_sink.seed_log(spark, read_table(spark, tables_dir, "request_log"), log_path)
-    requests = msg.accepted_requests(parsed_lines(spark, tables_dir))
+    requests = msg.accepted_requests(parsed_lines(spark, tables_dir, "client_id text", "request"))
     log_sink.append_new_requests(spark, requests, log_path)
     return log_sink.read_log(spark, log_path)

@@ -41,8 +41,7 @@ def gradient_report_lines(spark, tables_dir):
 
 
 def batch_gradient_by_model(spark, tables_dir):
-    params = reg.collect_models(models(spark, tables_dir))
-    return reg.gradient_by_model(accepted_samples(spark, tables_dir), params,
+    return reg.gradient_by_model(accepted_samples(spark, tables_dir), models(spark, tables_dir),
                                  utc_day(F.col("recv_at")), "day")
 
 

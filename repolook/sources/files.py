@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,12 +15,20 @@ def read_listing_csv(spark: SparkSession, path: str, multi_line: bool = False) -
     Cells keep their text exactly (no type inference); an empty cell reads as
     missing, which the cleaner turns into 'nan'.  `multi_line` allows
     quoted line breaks, at the cost of reading each file in one task.
-    The position `row_id` orders rows by file, then by offset inside it.
+    The position `row_id` orders rows by file name, then by their place in the file.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in LISTING_TEXT_COLUMNS])
     df = (spark.read.schema(schema).option("header", True).option("escape", '"')
           .option("multiLine", multi_line).csv(path))
-    return df.withColumn("row_id", F.monotonically_increasing_id()).select("row_id", *LISTING_TEXT_COLUMNS)
+    # Spark reads files in any order, but the rows of one split in theirs: `_read` grows inside a split.
+    df = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+                   F.monotonically_increasing_id().alias("_read"))
+    splits = df.groupBy("_file", "_start").agg(F.min("_read").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return (df.join(splits, ["_file", "_start"])
+            .withColumn("row_id", F.col("_before") + F.col("_read") - F.col("_first"))
+            .select("row_id", *LISTING_TEXT_COLUMNS))
 
 
 def write_csv(df: DataFrame, path: str, order_by: str | None = None, columns: list[str] | None = None,

@@ -78,6 +78,9 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+FILES_PER_BATCH = "64"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -93,11 +96,13 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
 
     The table may be a single file or a folder of part files; a single file
     is picked out of its folder by name, since file streams watch folders.
+    A batch takes at most `max_files_per_trigger` files, by default the session
+    setting `spark.repolook.stream.maxFilesPerBatch` or else `FILES_PER_BATCH`.
     """
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    bound = max_files_per_trigger or spark.conf.get("spark.repolook.stream.maxFilesPerBatch", FILES_PER_BATCH)
+    reader = reader.option("maxFilesPerTrigger", str(bound))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -79,9 +79,15 @@ def seen_table(spark: SparkSession, path: str, key: str) -> BatchTable:
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                name: str | None = None) -> None:
-    """Drain everything available through `handler` and stop; a rerun resumes from the checkpoint."""
-    writer = (stream.writeStream.foreachBatch(handler)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    """Send the stream through `handler`; a rerun resumes from the checkpoint.
+
+    By default everything available is drained and the stream stops.  With the session
+    setting `spark.repolook.stream.interval` (such as "2 seconds") it runs on, with one
+    batch per interval, until it is stopped.
+    """
+    interval = stream.sparkSession.conf.get("spark.repolook.stream.interval", None)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()

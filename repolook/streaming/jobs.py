@@ -397,53 +397,34 @@ def latest_state(spark, out_dir):
 
 # ------------------------------------------------------------------ send-time watermark
 
-MINUTE_PARTIAL = _schema("minute_start timestamp, n_on_time bigint, n_late bigint")
-LATE_SCHEMA = _schema("msg_id bigint, broker_id bigint, sent_at timestamp, recv_at timestamp, "
-                      "watermark timestamp")
-WATERMARK_SCHEMA = _schema("max_sent_at timestamp")
+STAMPED_SCHEMA = _schema("msg_id bigint, broker_id bigint, sent_at timestamp, recv_at timestamp")
 
 
-def run_late_requests(spark, tables_dir, out_dir, checkpoint, delay_s=600, max_files=None):
-    """Count requests per minute of send time behind a watermark of `delay_s` on send time.
-
-    The watermark is the latest send time seen in earlier micro-batches minus
-    the delay.  A request sent before it is late: it is listed and counted
-    apart; minutes ending at or before it are closed.
-    """
-    partials = BatchTable(spark, f"{out_dir}/partials", MINUTE_PARTIAL)
-    late = BatchTable(spark, f"{out_dir}/late", LATE_SCHEMA)
-    marks = BatchTable(spark, f"{out_dir}/watermark", WATERMARK_SCHEMA)
+def run_late_requests(spark, tables_dir, out_dir, checkpoint, max_files=None):
+    """Keep the arrival and send time of every accepted request that has one."""
+    stamped = BatchTable(spark, f"{out_dir}/stamped", STAMPED_SCHEMA)
 
     def handle(batch, batch_id):
-        prior = marks.read_before(batch_id).agg(F.max("max_sent_at")).first()[0]
         rows = _fresh_lines(spark, out_dir, batch, batch_id)
-        req = msg.accepted_requests(msg.parse_lines(rows)).filter(F.col("sent_at").isNotNull()).persist()
-        if prior is None:
-            wm = F.lit(None).cast("timestamp")
-        else:
-            wm = F.timestamp_micros(F.lit(int(prior.timestamp() * MICROS_PER_SECOND) - delay_s * MICROS_PER_SECOND))
-        is_late = F.coalesce(F.col("sent_at") < wm, F.lit(False))
-        late.write(req.filter(is_late).select("msg_id", "broker_id", "sent_at", "recv_at", wm.alias("watermark")),
-                   batch_id)
-        partials.write(req.groupBy(floor_time(F.col("sent_at"), 60).alias("minute_start"))
-                       .agg(F.count(F.when(~is_late, 1)).alias("n_on_time"),
-                            F.count(F.when(is_late, 1)).alias("n_late")), batch_id)
-        marks.write(req.agg(F.max("sent_at").alias("max_sent_at")).filter(F.col("max_sent_at").isNotNull()),
-                    batch_id)
-        req.unpersist()
+        stamped.write(msg.accepted_requests(msg.parse_lines(rows)).filter(F.col("sent_at").isNotNull()), batch_id)
         rows.unpersist()
 
     run_stream(_lines_stream(spark, tables_dir, max_files), handle, checkpoint, "late_request_watermark_stream")
 
 
+def late_requests(spark, out_dir, delay_s=600):
+    """The requests that came too late, each with the watermark it missed."""
+    rows = BatchTable(spark, f"{out_dir}/stamped", STAMPED_SCHEMA).read()
+    return (traffic.late_requests(rows, delay_s).filter("is_late")
+            .select("msg_id", "broker_id", "sent_at", "recv_at", "watermark"))
+
+
 def late_requests_result(spark, out_dir, delay_s=600):
-    p = BatchTable(spark, f"{out_dir}/partials", MINUTE_PARTIAL).read()
-    top = BatchTable(spark, f"{out_dir}/watermark", WATERMARK_SCHEMA).read().agg(F.max("max_sent_at")).first()[0]
-    counts = p.groupBy("minute_start").agg(F.sum("n_on_time").cast("long").alias("n_on_time"),
-                                           F.sum("n_late").cast("long").alias("n_late"))
-    if top is None:
-        closed = F.lit(False)
-    else:
-        wm_us = int(top.timestamp() * MICROS_PER_SECOND) - delay_s * MICROS_PER_SECOND
-        closed = F.unix_micros("minute_start") + F.lit(60 * MICROS_PER_SECOND) <= F.lit(wm_us)
-    return counts.withColumn("closed", closed)
+    """Requests per minute of send time, on time and late; minutes at or before the last watermark are closed."""
+    rows = BatchTable(spark, f"{out_dir}/stamped", STAMPED_SCHEMA).read()
+    top = rows.agg(F.max(F.unix_micros("sent_at"))).first()[0]
+    closed_to = F.lit(None if top is None else top - delay_s * MICROS_PER_SECOND).cast("long")
+    return (traffic.late_requests(rows, delay_s)
+            .groupBy(floor_time(F.col("sent_at"), 60).alias("minute_start"))
+            .agg(F.count_if(~F.col("is_late")).alias("n_on_time"), F.count_if("is_late").alias("n_late"))
+            .withColumn("closed", F.unix_micros("minute_start") + F.lit(60 * MICROS_PER_SECOND) <= closed_to))
