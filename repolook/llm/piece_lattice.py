@@ -54,11 +54,12 @@ def encode_words(words: DataFrame, model_path: str) -> DataFrame:
     spans = starts.select("word", "start", F.explode(F.expr(
         f"sequence(start + 1, least(start + {longest}, length(word)))")).alias("end")).withColumn(
         "piece", F.expr("substring(word, start + 1, end - start)"))
-    # The piece table is bounded by the model's vocabulary.
-    matched = spans.join(F.broadcast(pieces), "piece").select("word", "end", "start", "score", F.array("id").alias("ids"))
     as_bytes = F.expr(f"transform(sequence(1, length(hex(piece)), 2), i -> cast(conv(substring(hex(piece), i, 2), 16, 10) as int) + {first_byte})")
-    single = spans.where("end = start + 1").select("word", "end", "start", F.lit(NO_PIECE).alias("score"), as_bytes.alias("ids"))
-    edges = matched.unionByName(single).groupBy("word").agg(
+    # The piece table is bounded by the model's vocabulary; the words stay where they are.
+    matched = spans.join(F.broadcast(pieces), "piece", "left").where("id is not null or end = start + 1").select(
+        "word", "end", "start", F.coalesce("score", F.lit(NO_PIECE)).alias("score"),
+        F.when(F.col("id").isNotNull(), F.array("id")).otherwise(as_bytes).alias("ids"))
+    edges = matched.groupBy("word").agg(
         F.sort_array(F.collect_list(F.struct("end", "start", "score", "ids"))).alias("edges"))
     return edges.select("word", F.expr("""
         aggregate(edges, array(struct(0D as score, cast(array() as array<int>) as ids)), (best, e) ->

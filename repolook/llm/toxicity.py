@@ -36,7 +36,10 @@ from repolook.session import ship_package
 #: Characters predicted together with their context: class-conditional first, then shared.
 ORDERS = (5, 3, 1)
 DISCOUNTS = (3.0, 0.75, 0.0)
-BUCKETS = 1 << 20
+#: Hashed buckets of each order, as powers of two: some 25 MB in all.
+BUCKET_BITS = (20, 16, 10)
+#: The class-conditional order needs counts of either class, the shared ones those of distinct words.
+KINDS = (("toxic", "ordinary"), ("types",), ("types",))
 TOP_WORDS = 3
 CACHED = 500_000
 MOST_LABELS = 200_000
@@ -56,12 +59,12 @@ def grams(words: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarr
     owner = np.repeat(np.arange(len(words)), sizes)
     place = np.arange(len(owner)) + (owner + 1) * lead
     found = []
-    for n in ORDERS:
+    for n, bits in zip(ORDERS, BUCKET_BITS):
         context = np.full(len(place), n, np.uint64)
         for back in range(1, n):
             context += (codes[place - back] + np.uint64(1)) * _PRIMES[back]
         gram = context * _PRIMES[1] + codes[place] * _PRIMES[0]
-        found.append(tuple(((x ^ (x >> np.uint64(31))) * _PRIMES[2] >> np.uint64(44)).astype(np.int64) for x in (gram, context)))
+        found.append(tuple(((x ^ (x >> np.uint64(31))) * _PRIMES[2] >> np.uint64(64 - bits)).astype(np.int64) for x in (gram, context)))
     return owner, found
 
 
@@ -76,7 +79,7 @@ class ToxicityModel:
         owner, found = grams(words)
         shared = np.full(len(owner), 1e-4)
         for i in range(len(ORDERS) - 1, 0, -1):
-            shared = self._smoothed(i, 2, *found[i], shared)
+            shared = self._smoothed(i, 0, *found[i], shared)
         gap = np.log(self._smoothed(0, 0, *found[0], shared)) - np.log(self._smoothed(0, 1, *found[0], shared))
         return np.bincount(owner, gap, len(words)) / np.bincount(owner, minlength=len(words))
 
@@ -84,7 +87,7 @@ class ToxicityModel:
         total = self.contexts[i][context, kind]
         safe = np.maximum(total, 1e-9)
         kept = np.maximum(self.counts[i][gram, kind] - DISCOUNTS[i], 0) / safe
-        freed = np.where(total > 0, self.contexts[i][context, kind + 3] / safe, 1.0)
+        freed = np.where(total > 0, self.contexts[i][context, kind + len(KINDS[i])] / safe, 1.0)
         return np.minimum(kept, 1.0) + np.maximum(freed, 1e-3) * lower
 
 
@@ -144,20 +147,23 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, found = grams(batch.column(0).to_pylist())
         toxic, ordinary = (np.asarray(batch.column(i))[owner] for i in (1, 2))
         for i, (gram, context) in enumerate(found):
-            both, at = np.unique(gram * BUCKETS + context, return_inverse=True)
+            both, at = np.unique((gram << BUCKET_BITS[i]) + context, return_inverse=True)
             yield pa.RecordBatch.from_pydict({
-                "i": pa.array(np.full(len(both), i), pa.int32()), "gram": pa.array(both // BUCKETS), "context": pa.array(both % BUCKETS),
+                "i": pa.array(np.full(len(both), i), pa.int32()), "gram": pa.array(both >> BUCKET_BITS[i]),
+                "context": pa.array(both & ((1 << BUCKET_BITS[i]) - 1)),
                 "toxic": pa.array(np.bincount(at, toxic)), "ordinary": pa.array(np.bincount(at, ordinary)),
                 "types": pa.array(np.bincount(at).astype(np.float64))})
 
 
-def _table(rows: DataFrame, bucket: str, columns: list[str]) -> list[np.ndarray]:
-    found = rows.select("i", bucket, *columns).toArrow()
-    tables = [np.zeros((BUCKETS, len(columns)), np.float32) for _ in ORDERS]
-    order, at = np.asarray(found["i"]), np.asarray(found[bucket])
-    for i, table in enumerate(tables):
-        mine = order == i
-        table[at[mine]] = np.stack([np.asarray(found[c])[mine] for c in columns], axis=1)
+def _tables(rows: DataFrame, bucket: str, prefixes: tuple[str, ...]) -> list[np.ndarray]:
+    """One hashed table per order, with a column for each prefix and kind of count."""
+    tables = []
+    for i, kinds in enumerate(KINDS):
+        columns = [prefix + kind for prefix in prefixes for kind in kinds]
+        found = rows.where(F.col("i") == i).select(bucket, *columns).toArrow()
+        table = np.zeros((1 << BUCKET_BITS[i], len(columns)), np.float32)
+        table[np.asarray(found[bucket])] = np.stack([np.asarray(found[c]) for c in columns], axis=1)
+        tables.append(table)
     return tables
 
 
@@ -181,10 +187,10 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     pairs = written(map_batches(words, _gram_counts, "i int, gram long, context long, toxic double, ordinary double, types double")
                     .groupBy("i", "gram", "context").agg(*[F.sum(c).alias(c) for c in kinds]), "grams")
     discount = F.element_at(F.array(*map(F.lit, DISCOUNTS)), F.col("i") + 1)
-    counts = _table(pairs.groupBy("i", "gram").agg(*[F.sum(c).alias(c) for c in kinds]), "gram", kinds)
+    sums = [F.sum(c).alias(c) for c in kinds]
     freed = [F.sum(F.least(F.col(c), discount)).alias(f"freed_{c}") for c in kinds]
-    contexts = _table(pairs.groupBy("i", "context").agg(*[F.sum(c).alias(c) for c in kinds], *freed), "context",
-                      kinds + [f"freed_{c}" for c in kinds])
+    counts = _tables(pairs.groupBy("i", "gram").agg(*sums), "gram", ("",))
+    contexts = _tables(pairs.groupBy("i", "context").agg(*sums, *freed), "context", ("", "freed_"))
     model = ToxicityModel(counts, contexts)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
