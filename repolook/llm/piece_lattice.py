@@ -1,89 +1,197 @@
-"""SentencePiece encoding and decoding as joins: a lattice of pieces per distinct word.
+"""SentencePiece encoding and decoding as joins: a lattice of pieces per word.
 
-Pieces never run over the start of a run of blanks, so texts are cut there into words and
-every distinct word is encoded once.  Its substrings, up to the longest piece, are joined
-to the piece table; the matches are the edges of a lattice, and a fold over the edges in
-order of their end keeps the best-scored path to each position.  Characters that no piece
-covers become byte pieces.  Encoded words are then joined back to their documents.
+Pieces never run over the start of a run of blanks, so texts are cut there into words.
+A word's substrings, up to the longest piece, are joined to the piece table; the matches
+are the edges of its lattice, grouped by word.  A fold over the edges finds the path.
 
-The path is the one with the highest sum of piece scores.  For unigram models that is the
-library's own rule.  Models trained by merges store merge ranks as scores; there the library
-may cut some words otherwise, while every encoding still decodes to exactly the same text.
+The given models are trained by merges: a piece's score is the rank of its merge, and the
+library always joins the best-ranked neighbours first.  The fold therefore takes the edges by
+rank, then from left to right, and takes up each edge whose ends are still cuts between
+pieces; the cuts inside it vanish.  What remains is the library's own segmentation.
+Characters without a piece become byte pieces.
 
-Defined cases: null and empty texts have no pieces and decode to the empty text; equal keys
-must be told apart by the caller, since a document is gathered by its key; a text's own "▁"
-is decoded as a blank, as the library does.
+A bounded table of frequent words is encoded first and sent to every task.  A document then
+moves once, as the ids of its frequent words and the text of its rare ones, whose lattices
+are built, folded and put back where the document has arrived.
+
+Defined cases: null and empty texts have no pieces and decode to the empty text; documents
+with equal keys stay apart; a text's own "▁" is decoded as a blank, as the library does; words
+over 60 characters do not fit the fold's state of one long and are encoded by the library.
 """
 
 from __future__ import annotations
 
+import zlib
+from array import array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolook.llm.common import read, tokenizer_path, written
+from repolook.llm.common import map_batches, read, slices, texts, tokenizer_path
+from repolook.llm.token_counts import frequent_words, words
 
 BLANK = "▁"
-NO_PIECE = -1e12
-
-
-def piece_table(spark: SparkSession, model_path: str) -> tuple[DataFrame, int, int, list[str]]:
-    """Pieces with id and score, the id of the first byte piece, the longest piece, and every id's bytes in hex."""
-    with open(model_path, "rb") as f:
-        model = sentencepiece.SentencePieceProcessor(model_proto=f.read())
-    ids = range(model.get_piece_size())
-    plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    rows = [(model.id_to_piece(i), i, float(model.get_score(i))) for i in plain]
-    first_byte = next(i for i in ids if model.is_byte(i))
-    content = [f"{i - first_byte:02X}" if model.is_byte(i) else
-               "" if model.is_control(i) else model.id_to_piece(i).replace(BLANK, " ").encode().hex().upper() for i in ids]
-    return (spark.createDataFrame(rows, "piece string, id int, score double"), first_byte,
-            max(len(p) for p, _, _ in rows), content)
-
-
-def words_of(text: str) -> Column:
-    """The words of a text, each with the blanks before it; the text's start counts as a blank."""
-    marked = F.replace(F.concat(F.lit(" "), text), F.lit(" "), F.lit(BLANK))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(marked, F.lit(f"{BLANK}+[^{BLANK}]*"), 0))
-
-
-def encode_words(words: DataFrame, model_path: str) -> DataFrame:
-    """`(word, ids)` for a table of distinct words."""
-    pieces, first_byte, longest, _ = piece_table(words.sparkSession, model_path)
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    spans = starts.select("word", "start", F.explode(F.expr(
-        f"sequence(start + 1, least(start + {longest}, length(word)))")).alias("end")).withColumn(
-        "piece", F.expr("substring(word, start + 1, end - start)"))
-    as_bytes = F.expr(f"transform(sequence(1, length(hex(piece)), 2), i -> cast(conv(substring(hex(piece), i, 2), 16, 10) as int) + {first_byte})")
-    # The piece table is bounded by the model's vocabulary; the words stay where they are.
-    matched = spans.join(F.broadcast(pieces), "piece", "left").where("id is not null or end = start + 1").select(
-        "word", "end", "start", F.coalesce("score", F.lit(NO_PIECE)).alias("score"),
-        F.when(F.col("id").isNotNull(), F.array("id")).otherwise(as_bytes).alias("ids"))
-    edges = matched.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("end", "start", "score", "ids"))).alias("edges"))
-    return edges.select("word", F.expr("""
-        aggregate(edges, array(struct(0D as score, cast(array() as array<int>) as ids)), (best, e) ->
-            case when size(best) = e.end
-                 then array_append(best, struct(best[e.start].score + e.score as score, concat(best[e.start].ids, e.ids) as ids))
-                 when best[e.start].score + e.score > best[e.end].score
-                 then array_append(slice(best, 1, e.end), struct(best[e.start].score + e.score as score, concat(best[e.start].ids, e.ids) as ids))
-                 else best end, best -> element_at(best, -1).ids)""").alias("ids"))
+LONGEST_WORD = 60
+FREQUENT = 300_000
+LEADERS_PER_TASK = 100_000
+#: Lattices take some fifty times the room of their words, so a task gets this part of an input partition.
+PARTS_PER_INPUT = 8
+RARE = 0xFFFFFFFF
+
+
+class Pieces:
+    """The pieces of a model, and the ids of a word that has been cut into them."""
+
+    def __init__(self, model: bytes):
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        m, ids = self.library, range(self.library.get_piece_size())
+        self.ids = {m.id_to_piece(i): i for i in ids
+                    if not (m.is_byte(i) or m.is_control(i) or m.is_unknown(i) or m.is_unused(i))}
+        self.first_byte = next(i for i in ids if m.is_byte(i))
+
+    def ranked(self) -> list[tuple[str, int]]:
+        """Pieces of two or more characters, with their place in the order of merges."""
+        best_first = sorted(self.ids.items(), key=lambda p: (-self.library.get_score(p[1]), p[1]))
+        return [(piece, rank) for rank, (piece, _) in enumerate(best_first) if len(piece) > 1]
+
+    def of(self, word: str, cuts: int) -> list[int]:
+        """Ids of the pieces between the cuts, given as the set bits of a number."""
+        found, start = [], 0
+        for end in range(1, len(word) + 1):
+            if cuts >> end & 1:
+                piece = word[start:end]
+                if piece in self.ids:
+                    found.append(self.ids[piece])
+                else:
+                    found.extend(self.first_byte + b for b in piece.encode())
+                start = end
+        return found
+
+
+def cut_words(placed: DataFrame, pieces: Pieces, by: list[str], keep: list[str]) -> DataFrame:
+    """`by`, `word`, the columns to `keep`, and where the word is cut, for rows that `by` tells apart.
+
+    A table that is partitioned by one of `by` is not shuffled again.
+    """
+    ranked = pieces.ranked()
+    longest = max(len(p) for p, _ in ranked)
+    table = placed.sparkSession.createDataFrame(ranked, "piece string, rank long")
+    kept = [*by, "word", *keep]
+    spans = (placed.select(*kept, F.explode(F.expr("sequence(0, greatest(length(word) - 2, 0))")).alias("start"))
+             .select(*kept, "start", F.explode(F.expr(
+                 f"sequence(2, if(word is null, 2, greatest(2, least({longest}, length(word) - start))))")).alias("size"))
+             .withColumn("piece", F.expr("substring(word, start + 1, size)")))
+    # The piece table is bounded by the model's vocabulary.  Each word's first span stays, so that no word is lost.
+    edges = (spans.join(F.broadcast(table), "piece", "left").where("rank is not null or start = 0 and size = 2")
+             .withColumn("edge", F.expr("shiftleft(rank, 12) + start * 64 + start + char_length(piece)")))
+    grouped = edges.groupBy(*by).agg(*(F.first(c, ignorenulls=True).alias(c) for c in ["word", *keep]),
+                                     F.sort_array(F.collect_list("edge")).alias("edges"))
+    return grouped.select(*kept, F.expr("""
+        aggregate(edges, shiftleft(1L, length(word) + 1) - 1, (cuts, e) ->
+            case when getbit(cuts, cast(shiftright(e, 6) & 63 as int)) = 1 and getbit(cuts, cast(e & 63 as int)) = 1
+                 then cuts & ~(shiftleft(1L, cast(e & 63 as int)) - shiftleft(2L, cast(shiftright(e, 6) & 63 as int)))
+                 else cuts end)""").alias("cuts"))
+
+
+def _marked(word: str) -> str:
+    return BLANK + word.replace(" ", BLANK)
+
+
+def encode_frequent(docs: DataFrame, pieces: Pieces, text: str) -> dict[str, bytes]:
+    """Ids of a bounded number of frequent words, as unsigned 32-bit numbers."""
+    spark = docs.sparkSession
+    found = [(_marked(w),) for w in frequent_words(docs, text, FREQUENT, LEADERS_PER_TASK) if len(w) < LONGEST_WORD]
+    table = spark.createDataFrame(found, "word string").repartition(4 * spark.sparkContext.defaultParallelism, "word")
+    table = table.withColumn("marked", F.col("word"))
+    return {r["marked"]: array("I", pieces.of(r["marked"], r["cuts"])).tobytes()
+            for r in cut_words(table, pieces, ["marked"], []).select("marked", "cuts").toLocalIterator()}
 
 
 def encode(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`(key, ids)` for every document."""
+    """`(key, ids)` for every document; the key may be of any type and is handed through."""
+    spark = docs.sparkSession
+    with open(model_path, "rb") as f:
+        model = f.read()
+    pieces = Pieces(model)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    placed = docs.select("key", F.posexplode(words_of("text")).alias("at", "word"))
-    encoded = written(encode_words(placed.select("word").distinct(), model_path), "encoded-words")
-    found = placed.join(encoded, "word").groupBy("key").agg(
-        F.expr("flatten(transform(sort_array(collect_list(struct(at, ids))), x -> x.ids))").alias("ids"))
-    return docs.select("key").join(found, "key", "left").select(
-        F.col("key").alias(key), F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
-
-
-def decode(spark: SparkSession, model_path: str, ids: str = "ids") -> Column:
+    shared = spark.sparkContext.broadcast((model, encode_frequent(docs, pieces, "text")))
+    key_type = docs.schema["key"].dataType.simpleString()
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row with the ids known so far per document, and one per rare word."""
+        (model, frequent), row = shared.value, TaskContext.get().partitionId() << 33
+        library, rare = sentencepiece.SentencePieceProcessor(model_proto=model), array("I", [RARE]).tobytes()
+        for batch in slices(batches):
+            rows, places, left, documents, known = [], [], [], [], []
+            for i, t in enumerate(texts(batch.column(1))):
+                ids, at = [], 0
+                rows.append(row)
+                places.append(-1)
+                left.append(None)
+                documents.append(i)
+                head = len(known)
+                known.append(None)
+                for w in words(t):
+                    marked = _marked(w)
+                    if (found := frequent.get(marked)) is None:
+                        if len(marked) > LONGEST_WORD:
+                            found = array("I", library.encode(w)).tobytes()
+                        else:
+                            found = rare
+                            rows.append(row)
+                            places.append(at)
+                            left.append(marked)
+                            documents.append(None)
+                            known.append(None)
+                            at += 1
+                    ids.append(found)
+                known[head] = zlib.compress(b"".join(ids), 1)
+                row += 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows, pa.int64()), pa.array(places, pa.int32()), pa.array(left, pa.string()),
+                 batch.column(0).take(pa.array(documents, pa.int64())), pa.array(known, pa.binary())],
+                names=["row", "at", "word", "key", "known"])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put the ids of the rare words into their places."""
+        pieces = Pieces(shared.value[0])
+        for batch in slices(batches, 64):
+            found = []
+            for known, rare in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                ids = array("I", zlib.decompress(known))
+                if rare:
+                    whole, start = array("I"), 0
+                    for r in rare:
+                        end = ids.index(RARE, start)
+                        whole.extend(ids[start:end])
+                        whole.extend(pieces.of(r["word"], r["cuts"]))
+                        start = end + 1
+                    ids = whole + ids[start:]
+                found.append(np.asarray(ids, np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["key", "ids"])
+
+    parts = PARTS_PER_INPUT * max(1, docs.rdd.getNumPartitions())
+    placed = map_batches(docs, place, f"row long, at int, word string, key {key_type}, known binary").repartition(parts, "row")
+    cut = cut_words(placed, pieces, ["row", "at"], ["key", "known"])
+    whole = cut.groupBy("row").agg(
+        F.first(F.when(F.col("at") < 0, F.struct("key", "known")), ignorenulls=True).alias("document"),
+        F.sort_array(F.collect_list(F.when(F.col("at") >= 0, F.struct("at", "word", "cuts")))).alias("rare"))
+    return map_batches(whole.select("document.key", "document.known", "rare"), fill,
+                       f"key {key_type}, ids array<int>").withColumnRenamed("key", key)
+
+
+def decode(model_path: str, ids: str = "ids") -> Column:
     """The text of a column of ids."""
-    content = piece_table(spark, model_path)[3]
+    with open(model_path, "rb") as f:
+        m = sentencepiece.SentencePieceProcessor(model_proto=f.read())
+    first_byte = next(i for i in range(m.get_piece_size()) if m.is_byte(i))
+    content = [f"{i - first_byte:02X}" if m.is_byte(i) else "" if m.is_control(i) else
+               m.id_to_piece(i).replace(BLANK, " ").encode().hex().upper() for i in range(m.get_piece_size())]
     known = F.split(F.lit(",".join(content)), ",")  # a constant, computed once
     joined = F.array_join(F.transform(ids, lambda i: F.get(known, i)), "")
     return F.substring(F.decode(F.unhex(joined), "UTF-8"), 2, 2**31 - 1)
@@ -92,8 +200,8 @@ def decode(spark: SparkSession, model_path: str, ids: str = "ids") -> Column:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of pieces, a checksum of its ids, and whether decoding gives its text back."""
     docs, model = read(spark, tables_dir, "documents"), tokenizer_path("piece_bpe_32k.model")
-    encoded = encode(docs, model).withColumn("decoded", F.crc32(F.encode(decode(spark, model), "UTF-8")))
-    original = docs.select("doc_id", F.crc32(F.encode(F.replace(F.coalesce("text", F.lit("")), F.lit(BLANK), F.lit(" ")), "UTF-8")).alias("original"))
-    return encoded.join(original, "doc_id").select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"),
-        (F.col("decoded") == F.col("original")).alias("round_trip"))
+    checksum = F.crc32(F.encode(F.replace(F.coalesce("text", F.lit("")), F.lit(BLANK), F.lit(" ")), "UTF-8"))
+    encoded = encode(docs.select(F.struct("doc_id", checksum.alias("original")).alias("key"), "text"), model, "key")
+    return encoded.select(
+        "key.doc_id", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"),
+        (F.crc32(F.encode(decode(model), "UTF-8")) == F.col("key.original")).alias("round_trip"))

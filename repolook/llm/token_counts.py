@@ -41,21 +41,22 @@ def words(text: str) -> list[str]:
     return text.split(" ")
 
 
-def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The most frequent words of a task; rare ones are forgotten whenever memory fills up."""
-    counts: Counter[str] = Counter()
-    for batch in slices(batches):
-        for text in texts(batch.column(0)):
-            counts.update(words(text))
-        if len(counts) > 20 * LEADERS_PER_TASK:
-            counts = Counter(dict(counts.most_common(2 * LEADERS_PER_TASK)))
-    top = [(w, n) for w, n in counts.most_common(LEADERS_PER_TASK) if n > 1]
-    yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in top], pa.string()),
-                                      "n": pa.array([n for _, n in top], pa.int64())})
-
-
-def frequent_words(docs: DataFrame, text: str = "text", size: int = FREQUENT) -> list[str]:
-    leaders = map_batches(docs.select(text), _leaders, "word string, n long")
+def frequent_words(docs: DataFrame, text: str = "text", size: int = FREQUENT,
+                   per_task: int = LEADERS_PER_TASK) -> list[str]:
+    """Up to `size` of the most frequent words, found among the `per_task` leaders of every task."""
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rare words are forgotten whenever memory fills up.
+        counts: Counter[str] = Counter()
+        for batch in slices(batches):
+            for t in texts(batch.column(0)):
+                counts.update(words(t))
+            if len(counts) > max(20 * LEADERS_PER_TASK, 10 * per_task):
+                counts = Counter(dict(counts.most_common(2 * per_task)))
+        top = [(w, n) for w, n in counts.most_common(per_task) if n > 1]
+        yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in top], pa.string()),
+                                          "n": pa.array([n for _, n in top], pa.int64())})
+
+    leaders = map_batches(docs.select(text), lead, "word string, n long")
     top = leaders.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
     return [r["word"] for r in top.collect()]
 

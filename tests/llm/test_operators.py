@@ -237,13 +237,19 @@ def test_toxicity_without_examples(spark):
     assert toxicity.Judge(model).scores(["a", ""]).tolist() == [0.0, 0.0]
 
 
-def test_pieces_decode_to_the_text(spark, docs):
+def test_pieces_equal_the_library_and_decode_to_the_text(spark, docs):
     model = path("piece_bpe_32k.model")
-    encoded = piece_lattice.encode(docs.where("length(text) < 3000 or text is null"), model).withColumn("text_again", piece_lattice.decode(spark, model))
+    rng = random.Random(8)
+    rare = " ".join("".join(rng.choices("etaoinshr▁é中\n.", k=rng.randint(1, 70))) for _ in range(2000))
+    docs = docs.unionByName(spark.createDataFrame([(-1, rare, "", 0, 0)], SCHEMA))
+    encoded = piece_lattice.encode(docs, model).withColumn("text_again", piece_lattice.decode(model))
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     library = sentencepiece.SentencePieceProcessor(model_file=model)
-    for r in encoded.collect():
-        assert r["text_again"] == texts[r["doc_id"]].replace("▁", " ") == library.decode(r["ids"])
+    rows = encoded.collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(texts)
+    for r in rows:
+        assert r["ids"] == library.encode(texts[r["doc_id"]])
+        assert r["text_again"] == texts[r["doc_id"]].replace("▁", " ")
 
 
 def test_flow_moves_the_least():
