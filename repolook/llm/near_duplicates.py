@@ -15,6 +15,7 @@ mistakes a linked pair with a chance below 1e-9), and the shingle sets themselve
 
 No group is expanded into all its pairs: sets that share a signature are first compared
 with the most central of them, and then only across components that are still apart.
+There, shingles that no other such set has bound what two sets can have in common.
 
 Defined cases: documents with equal shingle sets are one node; fewer than five words
 form one shingle; null texts and texts without words are linked with nothing; documents
@@ -165,6 +166,14 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= PERCENT * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
 
 
+def shared_shingles(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per node, how many of its shingles another of the nodes has too: `(key, n_shared)`."""
+    sets = map_batches(docs.join(nodes, "key", "left_semi"), _shingles, "key long, shingles array<long>")
+    own = (sets.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key")).where("n = 1").groupBy("key").agg(F.count(F.lit(1)).alias("own")))
+    return nodes.join(own, "key", "left").select("key", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("n_shared"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, `n_shingles` and `component_id`, the smallest key reachable by links."""
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
@@ -196,10 +205,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     placed = (members.join(components.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
     apart = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    placed = written(placed.join(apart.select("signature"), "signature", "left_semi").join(sets, "key"), "apart")
+    placed = written(placed.join(apart.select("signature"), "signature", "left_semi"), "apart")
+    # What two of them have in common, each shares with another: an exact bound, which clears the outliers of a large family.
+    shared = shared_shingles(sets.join(placed, "key", "left_semi").select("key", "n_shingles"), docs)
+    placed = written(placed.join(sets.join(shared, "key").where(100 * F.col("n_shared") >= PERCENT * F.col("n_shingles")), "key"),
+                     "apart")
+    most = F.least("n_shared", "shared_b")
+    possible = 100 * most >= PERCENT * (F.col("n_shingles") + F.col("n_b") - most)
     across = (placed.join(placed.select("signature", F.col("component").alias("component_b"), F.col("key").alias("key_b"),
-                                        F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b")), "signature")
-              .where((F.col("component") < F.col("component_b")) & near)
+                                        F.col("n_shingles").alias("n_b"), F.col("n_shared").alias("shared_b"),
+                                        F.col("sketch").alias("sketch_b")), "signature")
+              .where((F.col("component") < F.col("component_b")) & possible & near)
               .select(F.least("key", "key_b").alias("a"), F.greatest("key", "key_b").alias("b")).distinct())
     more = written(linked(written(across.join(stars, ["a", "b"], "left_anti"), "pairs"), docs), "links")
     if more.head(1):
