@@ -281,3 +281,26 @@ def test_empty_tables(spark, scratch):
     assert piece_lattice.encode(none, path("piece_bpe_32k.model")).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
     assert embedding_duplicates.near_duplicate_vectors(vectors).count() == 0
+
+
+def test_near_duplicates_in_families_with_outliers(spark):
+    """Made-up families whose members are often just too far apart, against all pairs."""
+    rng = random.Random(5)
+    vocabulary, texts = [f"w{i}" for i in range(3000)], []
+    for _ in range(3):
+        family = [rng.choices(vocabulary, k=250)]
+        for _ in range(80):
+            member = list(rng.choice(family[-20:] + family[:1] * 20))
+            for _ in range(rng.randint(1, 9)):
+                member[rng.randrange(250)] = rng.choice(vocabulary)
+            family.append(member)
+        texts += family
+    sets = [{tuple(t[i:i + 5]) for i in range(246)} for t in texts]
+    component = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and component[i] != component[j]:
+                least, other = sorted((component[i], component[j]))
+                component = [least if c == other else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(component))
