@@ -15,7 +15,8 @@ mistakes a linked pair with a chance below 1e-9), and the shingle sets themselve
 
 No group is expanded into all its pairs: sets that share a signature are first compared
 with the most central of them, and then only across components that are still apart.
-There, shingles that no other such set has bound what two sets can have in common.
+There, shingles that no other such set has bound what two sets can have in common, and a pair
+that shares several signatures comes up at the least of them only.
 
 Defined cases: documents with equal shingle sets are one node; fewer than five words
 form one shingle; null texts and texts without words are linked with nothing; documents
@@ -156,20 +157,17 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["key", "shingles"])
 
 
-def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs `(a, b)` whose shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    sets = written(map_batches(docs.join(wanted, "key", "left_semi"), _shingles, "key long, shingles array<long>"), "shingles")
+def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs `(a, b)` whose shingle sets, given as `(key, shingles)`, are similar enough."""
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
             .withColumn("common", F.size(F.array_intersect("of_a", "of_b")).cast("long")))
     return both.where(100 * F.col("common") >= PERCENT * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
 
 
-def shared_shingles(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def shared_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Per node, how many of its shingles another of the nodes has too: `(key, n_shared)`."""
-    sets = map_batches(docs.join(nodes, "key", "left_semi"), _shingles, "key long, shingles array<long>")
-    own = (sets.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = (sets.join(nodes, "key", "left_semi").select("key", F.explode("shingles").alias("shingle")).groupBy("shingle")
            .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key")).where("n = 1").groupBy("key").agg(F.count(F.lit(1)).alias("own")))
     return nodes.join(own, "key", "left").select("key", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("n_shared"))
 
@@ -181,8 +179,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                                     " signatures array<long>"), "signatures")
     # Equal sets become one node, named by the smallest key.
     nodes = written(described.where("n_shingles > 0").groupBy("content", "n_shingles").agg(
-        F.min_by(F.struct("key", "sketch", "signatures"), "key").alias("node")).select("content", "n_shingles", "node.*"), "nodes")
-    emitted = nodes.select("key", F.explode("signatures").alias("signature"))
+        F.min_by(F.struct("key", "sketch"), "key").alias("node")).select("content", "n_shingles", "node.*"), "nodes")
+    emitted = (described.select("key", "signatures").join(nodes, "key", "left_semi")
+               .select("key", F.explode("signatures").alias("signature")))
     sharing = F.count(F.lit(1)).over(Window.partitionBy("signature"))
     members = written(emitted.withColumn("sharing", sharing).where("sharing > 1"), "members")
     # The original of a family of copies shares more with each copy than the copies do with each other.
@@ -190,6 +189,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     firsts = members.select("signature", "key").join(central, "key").groupBy("signature").agg(
         F.max(F.struct("weight", "key")).alias("top")).select("signature", F.col("top.key").alias("first"))
 
+    shingles = written(map_batches(docs.join(members, "key", "left_semi"), _shingles, "key long, shingles array<long>"), "shingles")
     sets = nodes.select("key", "n_shingles", "sketch")
     other = sets.withColumnsRenamed({"key": "key_b", "n_shingles": "n_b", "sketch": "sketch_b"})
     near = ((far_bits("sketch", "sketch_b") <= MOST_DIFFERENT_BITS)
@@ -198,7 +198,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     .select(F.least("first", "key").alias("key"), F.greatest("first", "key").alias("key_b")).distinct()
                     .join(sets, "key").join(other, "key_b").where(near)
                     .select(F.col("key").alias("a"), F.col("key_b").alias("b")), "pairs")
-    links = written(linked(stars, docs), "links")
+    links = written(linked(stars, shingles), "links")
     components = written(connected_components(links), "components")
 
     # Members of one signature that are still apart: the pairs across components, but for those already compared.
@@ -207,17 +207,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     apart = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     placed = written(placed.join(apart.select("signature"), "signature", "left_semi"), "apart")
     # What two of them have in common, each shares with another: an exact bound, which clears the outliers of a large family.
-    shared = shared_shingles(sets.join(placed, "key", "left_semi").select("key", "n_shingles"), docs)
-    placed = written(placed.join(sets.join(shared, "key").where(100 * F.col("n_shared") >= PERCENT * F.col("n_shingles")), "key"),
-                     "apart")
-    most = F.least("n_shared", "shared_b")
-    possible = 100 * most >= PERCENT * (F.col("n_shingles") + F.col("n_b") - most)
-    across = (placed.join(placed.select("signature", F.col("component").alias("component_b"), F.col("key").alias("key_b"),
-                                        F.col("n_shingles").alias("n_b"), F.col("n_shared").alias("shared_b"),
-                                        F.col("sketch").alias("sketch_b")), "signature")
-              .where((F.col("component") < F.col("component_b")) & possible & near)
-              .select(F.least("key", "key_b").alias("a"), F.greatest("key", "key_b").alias("b")).distinct())
-    more = written(linked(written(across.join(stars, ["a", "b"], "left_anti"), "pairs"), docs), "links")
+    shared = shared_shingles(sets.join(placed, "key", "left_semi").select("key", "n_shingles"), shingles)
+    own = placed.groupBy("key").agg(F.collect_list("signature").alias("signatures"))
+    about = sets.join(shared, "key").where(100 * F.col("n_shared") >= PERCENT * F.col("n_shingles")).join(own, "key")
+    placed = written(placed.select("key", "signature", "component").join(about, "key")
+                     .withColumn("earlier", F.expr("filter(signatures, s -> s < signature)")).drop("signatures"), "apart")
+    # Both sides have the same columns, so that they are shuffled once.
+    across = placed.alias("x").join(placed.alias("y"), F.expr(f"""
+        x.signature = y.signature and x.component < y.component
+        and 100 * x.n_shingles >= {PERCENT} * y.n_shingles and 100 * y.n_shingles >= {PERCENT} * x.n_shingles
+        and 100 * least(x.n_shared, y.n_shared)
+            >= {PERCENT} * (x.n_shingles + y.n_shingles - least(x.n_shared, y.n_shared))""")
+        & (far_bits("x.sketch", "y.sketch") <= MOST_DIFFERENT_BITS) & ~F.arrays_overlap("x.earlier", "y.earlier"))
+    across = across.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+    more = written(linked(written(across.join(stars, ["a", "b"], "left_anti"), "pairs"), shingles), "links")
     if more.head(1):
         components = connected_components(links.unionByName(more))
 
