@@ -105,12 +105,17 @@ def exact_match(requests: DataFrame, catalog: DataFrame, text_col: str = "text")
     Adds n_candidates (0 when none), class_id (the smallest match) and that
     class's name, description and url.  The catalog side is sized at run time
     by adaptive execution: broadcast when small, shuffled otherwise.
+
+    The form's hash is a second join key.  It has both sides shuffled for the join itself
+    (the catalog side is already grouped by form), and only such shuffles can be split
+    when a popular name fills one partition.
     """
-    forms = catalog_forms(catalog)
-    req = requests.withColumn("form", encode.encoded_form(F.lower(F.col(text_col))))
-    return (req.join(forms, "form", "left")
+    forms = catalog_forms(catalog).withColumn("form_hash", F.xxhash64("form"))
+    req = (requests.withColumn("form", encode.encoded_form(F.lower(F.col(text_col))))
+           .withColumn("form_hash", F.xxhash64("form")))
+    return (req.join(forms, ["form", "form_hash"], "left")
             .withColumn("n_candidates", F.coalesce("n_candidates", F.lit(0)).cast("long"))
-            .drop("form"))
+            .drop("form", "form_hash"))
 
 
 def _code_points(text: str) -> np.ndarray:
