@@ -12,7 +12,10 @@ is judged by its most toxic words and by its mean, since a long text stays toxic
 much ordinary text surrounds an insult.  A logistic curve, fitted on labelled documents
 that the models have not counted, turns this into a score from 0 to 1.
 
-Counts live in hashed tables of fixed size, so the models can be sent to every task.
+Every labelled document is either counted or, for a bounded number, used to fit the curve.
+Counts live in hashed tables sized by the n-grams they hold.  What no class has seen more
+often than the discount has no weight of its own and is left out, so that rare strings,
+which keep coming with more text, do not fill the tables sent to every task.
 
 Defined cases: null and empty texts, and texts without letters, have no word and get the
 score of a text whose words say nothing; rows with null labels teach nothing; equal
@@ -23,7 +26,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +39,13 @@ from repolook.session import ship_package
 #: Characters predicted together with their context: class-conditional first, then shared.
 ORDERS = (5, 3, 1)
 DISCOUNTS = (3.0, 0.75, 0.0)
-#: Hashed buckets of each order, as powers of two: some 25 MB in all.
+#: Fewest hashed buckets of each order, as powers of two: some 25 MB in all.
 BUCKET_BITS = (20, 16, 10)
 #: The class-conditional order needs counts of either class, the shared ones those of distinct words.
 KINDS = (("toxic", "ordinary"), ("types",), ("types",))
 TOP_WORDS = 3
 CACHED = 500_000
-MOST_LABELS = 200_000
+MOST_LABELS = 40_000
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 _PRIMES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -52,22 +55,27 @@ def word_of(chunk: str) -> str:
 
 
 def grams(words: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """For every predicted character: its word's number, and per order the buckets of gram and context."""
+    """For every predicted character: its word's number, and per order the hashes of gram and context."""
     lead = max(ORDERS) - 1
     codes = np.frombuffer("".join("\x01" * lead + w + "\x02" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = np.array([len(w) + 1 for w in words], np.int64)
     owner = np.repeat(np.arange(len(words)), sizes)
     place = np.arange(len(owner)) + (owner + 1) * lead
     found = []
-    for n, bits in zip(ORDERS, BUCKET_BITS):
+    for n in ORDERS:
         context = np.full(len(place), n, np.uint64)
         for back in range(1, n):
             context += (codes[place - back] + np.uint64(1)) * _PRIMES[back]
         gram = context * _PRIMES[1] + codes[place] * _PRIMES[0]
-        found.append(tuple(((x ^ (x >> np.uint64(31))) * _PRIMES[2] >> np.uint64(64 - bits)).astype(np.int64) for x in (gram, context)))
+        found.append(tuple((x ^ (x >> np.uint64(31))) * _PRIMES[2] for x in (gram, context)))
     return owner, found
 
 
+def buckets(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Places of hashes in a table whose size is a power of two."""
+    return (hashes >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
 class ToxicityModel:
     """`counts[order]` and `contexts[order]` are hashed tables; `curve` holds the logistic weights."""
 
@@ -84,9 +92,10 @@ class ToxicityModel:
         return np.bincount(owner, gap, len(words)) / np.bincount(owner, minlength=len(words))
 
     def _smoothed(self, i: int, kind: int, gram: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        gram, context = buckets(gram, len(self.counts[i])), buckets(context, len(self.contexts[i]))
         total = self.contexts[i][context, kind]
         safe = np.maximum(total, 1e-9)
-        kept = np.maximum(self.counts[i][gram, kind] - DISCOUNTS[i], 0) / safe
+        kept = np.where(total > 0, np.maximum(self.counts[i][gram, kind] - DISCOUNTS[i], 0) / safe, 0.0)
         freed = np.where(total > 0, self.contexts[i][context, kind + len(KINDS[i])] / safe, 1.0)
         return np.minimum(kept, 1.0) + np.maximum(freed, 1e-3) * lower
 
@@ -147,41 +156,44 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, found = grams(batch.column(0).to_pylist())
         toxic, ordinary = (np.asarray(batch.column(i))[owner] for i in (1, 2))
         for i, (gram, context) in enumerate(found):
-            both, at = np.unique((gram << BUCKET_BITS[i]) + context, return_inverse=True)
+            seen, first, at = np.unique(gram, return_index=True, return_inverse=True)
             yield pa.RecordBatch.from_pydict({
-                "i": pa.array(np.full(len(both), i), pa.int32()), "gram": pa.array(both >> BUCKET_BITS[i]),
-                "context": pa.array(both & ((1 << BUCKET_BITS[i]) - 1)),
+                "i": pa.array(np.full(len(seen), i), pa.int32()), "gram": pa.array(seen.view(np.int64)),
+                "context": pa.array(context[first].view(np.int64)),
                 "toxic": pa.array(np.bincount(at, toxic)), "ordinary": pa.array(np.bincount(at, ordinary)),
                 "types": pa.array(np.bincount(at).astype(np.float64))})
 
 
-def _tables(rows: DataFrame, bucket: str, prefixes: tuple[str, ...]) -> list[np.ndarray]:
-    """One hashed table per order, with a column for each prefix and kind of count."""
+def _tables(rows: DataFrame, hashed: str, prefixes: tuple[str, ...]) -> list[np.ndarray]:
+    """One hashed table per order, at most a quarter full, with a column for each prefix and kind of count."""
     tables = []
     for i, kinds in enumerate(KINDS):
         columns = [prefix + kind for prefix in prefixes for kind in kinds]
-        found = rows.where(F.col("i") == i).select(bucket, *columns).toArrow()
-        table = np.zeros((1 << BUCKET_BITS[i], len(columns)), np.float32)
-        table[np.asarray(found[bucket])] = np.stack([np.asarray(found[c]) for c in columns], axis=1)
-        tables.append(table)
+        found = rows.where(F.col("i") == i).select(hashed, *columns).toArrow()
+        size = 1 << max(BUCKET_BITS[i], (4 * found.num_rows).bit_length())
+        at = buckets(found[hashed].to_numpy().view(np.uint64), size)
+        tables.append(np.stack([np.bincount(at, found[c].to_numpy(), size).astype(np.float32) for c in columns], axis=1))
     return tables
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
         most_labels: int = MOST_LABELS) -> ToxicityModel:
-    """Learn from labelled documents, at most about `most_labels` of them, chosen by a hash of `key`.
+    """Learn from all labelled documents.
 
-    Four fifths are counted in the models; the rest fit the logistic curve.
+    A fifth of them, but at most about `most_labels`, chosen by a hash of `key`, fit the
+    logistic curve; all others are counted in the models.
     """
     known = labels.where(F.col(toxic).isin(0, 1)).select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic"))
-    share = min(1.0, most_labels / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share * 1_000_000)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
-    content = rows.join(F.broadcast(known), "key").groupBy(F.xxhash64("text").alias("content")).agg(
+    content = rows.select("key", F.xxhash64("text").alias("content")).join(known.hint("merge"), "key").groupBy("content").agg(
         F.min(F.struct("key", "toxic")).alias("first")).select("first.*")
-    rows = rows.join(F.broadcast(written(content, "toxicity-labels")), "key")
-    counted = F.pmod(F.xxhash64(F.lit("curve"), "key"), F.lit(5)) > 0
-    words = map_batches(rows.where(counted).select("text", "toxic"), _word_counts, "word string, toxic long, ordinary long")
+    content = written(content, "toxicity-labels")
+    share = min(1.0, 5 * most_labels / max(1, content.count()))
+    counted = ((F.pmod(F.xxhash64(F.lit("curve"), "key"), F.lit(5)) > 0)
+               | (F.pmod(F.xxhash64("key"), F.lit(1_000_000)) >= share * 1_000_000))
+    # Labels grow with the texts, so they are shuffled to them, never sent to every task.
+    words = map_batches(rows.join(content.where(counted).hint("merge"), "key").select("text", "toxic"), _word_counts,
+                        "word string, toxic long, ordinary long")
     words = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     kinds = ["toxic", "ordinary", "types"]
     pairs = written(map_batches(words, _gram_counts, "i int, gram long, context long, toxic double, ordinary double, types double")
@@ -189,8 +201,14 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     discount = F.element_at(F.array(*map(F.lit, DISCOUNTS)), F.col("i") + 1)
     sums = [F.sum(c).alias(c) for c in kinds]
     freed = [F.sum(F.least(F.col(c), discount)).alias(f"freed_{c}") for c in kinds]
-    counts = _tables(pairs.groupBy("i", "gram").agg(*sums), "gram", ("",))
-    contexts = _tables(pairs.groupBy("i", "context").agg(*sums, *freed), "context", ("", "freed_"))
+
+    def weighty(more: Callable[[str], Column]) -> Column:
+        """Whether `more` holds for a kind of count that the order uses."""
+        return F.when(F.col("i") == 0, more("toxic") | more("ordinary")).otherwise(more("types"))
+
+    counts = _tables(pairs.where(weighty(lambda c: F.col(c) > discount)), "gram", ("",))
+    contexts = _tables(pairs.groupBy("i", "context").agg(*sums, *freed).where(weighty(lambda c: F.col(c) > F.col(f"freed_{c}"))),
+                       "context", ("", "freed_"))
     model = ToxicityModel(counts, contexts)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -200,7 +218,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
             yield pa.RecordBatch.from_pydict({"x": pa.array(judge.features(texts(batch.column(0))).tolist(), pa.list_(pa.float64())),
                                               "toxic": batch.column(1)})
 
-    seen = map_batches(rows.where(~counted).select("text", "toxic"), measure, "x array<double>, toxic int").collect()
+    fitted = rows.join(F.broadcast(content.where(~counted)), "key")
+    seen = map_batches(fitted.select("text", "toxic"), measure, "x array<double>, toxic int").collect()
     y = np.array([r["toxic"] for r in seen], np.float64)
     if 0 < y.sum() < len(y):
         model.curve = fit_curve(np.array([r["x"] for r in seen]), y)

@@ -232,6 +232,19 @@ def test_toxic_words_are_found_in_long_texts(spark):
     assert (judge.scores([text(False) for _ in range(30)] + ["", "12 !"]) < 0.5).mean() > 0.9
 
 
+def test_toxic_expressions_count_in_all_labelled_documents(spark):
+    # Made-up vocabulary; each stem stands for an insult that few of the documents have.
+    rng = random.Random(12)
+    plain = ["".join(rng.choices("aeioutnsrl", k=6)) for _ in range(300)]
+    stems = ["".join(rng.choices("bcdfghkmpvwz", k=7)) for _ in range(25)]
+    def text(i, toxic): return " ".join(rng.choices(plain, k=60) + [stems[i % 25]] * toxic)
+    rows = [(i, text(i // 2, i % 2)) for i in range(2000)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string"),
+                         spark.createDataFrame([(i, i % 2) for i in range(2000)], "doc_id long, toxic int"), most_labels=100)
+    scores = toxicity.Judge(model).scores([text(i, 1) for i in range(25)] + [text(i, 0) for i in range(25)])
+    assert (scores[:25] >= 0.5).all() and (scores[25:] < 0.5).all()
+
+
 def test_toxicity_without_examples(spark):
     model = toxicity.fit(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.Judge(model).scores(["a", ""]).tolist() == [0.0, 0.0]
