@@ -76,8 +76,8 @@ def compare(left: pa.Table, right: pa.Table, same: bool, cell: int, least: float
     if not same:
         similar[:n, :n] = similar[n:, n:] = False
     np.fill_diagonal(similar, False)
-    # Two vectors with the same two cells meet in both; the smaller cell counts.
-    similar &= (other[:, None] != other[None, :]) | (cell < other[:, None])
+    # Two vectors with the same two cells meet in both; the smaller cell counts.  Without a second cell they meet once.
+    similar &= (other[:, None] != other[None, :]) | (cell < other[:, None]) | (other[:, None] == -1)
     links = similar @ copies
     rows = np.flatnonzero(similar.any(axis=1))
     order = np.argsort(ids, kind="stable")

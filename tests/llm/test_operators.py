@@ -161,6 +161,15 @@ def test_vectors_are_linked_as_by_brute_force(spark):
     assert all(got[i] == 0 for i in range(901, 906))
 
 
+@pytest.mark.parametrize("cells, sample", [(1, 20_000), (64, 0)])
+def test_vectors_with_a_single_cell_are_linked(spark, monkeypatch, cells, sample):
+    monkeypatch.setattr(embedding_duplicates, "SAMPLE", sample)  # 0: no vector of this length is sampled
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [0.0, 1.0], 0), (4, [0.1, 1.0], 0), (5, [-1.0, 0.0], 0)]
+    found = embedding_duplicates.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), cells=cells).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_quality_counts(spark, docs):
     rows = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     rows |= {9001: "a b c a b c a b", 9002: "x\nx\n\n \nx y\nx", 9003: "#a $$ <b>"}
