@@ -1,11 +1,12 @@
 """Near-duplicate vectors: spherical k-means cells, and cosines within cells.
 
-Cell centres are fitted on a bounded sample.  Every vector joins its two nearest cells,
-which keeps most pairs at a cell's border together.  A cell (of one label) is cut into
+Cell centres are fitted on a bounded sample.  Every vector joins its two nearest cells and
+those almost as near as the second, up to `MOST_CELLS`, which keeps nearly all pairs at a
+cell's border together.  A cell (of one label) is cut into
 blocks of bounded size, and each pair of blocks is one matrix product in double
 precision, so no task holds a whole cell.  A task returns, per vector, the number of its
 links, and a link to the least vector it is connected with inside the task; pairs are
-never listed.  A pair that shares two cells counts in one of them.
+never listed.  A pair that shares several cells counts in the first of them.
 
 Equal vectors of a label are compared once and counted as often as they occur.
 
@@ -28,6 +29,9 @@ from repolook.llm.components import connected_components
 
 LEAST_COSINE = 0.93
 CELLS = 64
+#: A vector joins further cells whose cosine is at most this much below that of its second one.
+MARGIN = 0.03
+MOST_CELLS = 8
 SAMPLE = 20_000
 BLOCK_ROWS = 1024
 
@@ -62,22 +66,37 @@ def least_connected(similar: np.ndarray) -> np.ndarray:
         label = new
 
 
-def compare(left: pa.Table, right: pa.Table, same: bool, cell: int, least: float) -> pa.Table:
+def cells_of(cosines: np.ndarray) -> list[int]:
+    """The cells a vector joins, in ascending order, from its cosines to all centres."""
+    nearest = np.argsort(-cosines)[:MOST_CELLS]
+    return sorted(nearest[cosines[nearest] >= cosines[nearest[:2][-1]] - MARGIN].tolist())
+
+
+def meet(cells: list[list[int]]) -> np.ndarray:
+    """Which pairs of rows have a cell in common."""
+    rows = np.repeat(np.arange(len(cells)), [len(x) for x in cells])
+    flat = np.array([c for x in cells for c in x], np.int64)
+    marks = np.zeros((len(cells), int(flat.max(initial=0)) + 1), np.float32)
+    marks[rows, flat] = 1
+    return marks @ marks.T > 0
+
+
+def compare(left: pa.Table, right: pa.Table, same: bool, least: float) -> pa.Table:
     """Links between two blocks: `(id, n_links, linked)` with one linked vector for each that has any."""
     def parts(t: pa.Table):
-        return (t["id"].to_numpy(), t["copies"].to_numpy(), t["other"].to_numpy(), units(t["vector"].to_pylist()))
+        return (t["id"].to_numpy(), t["copies"].to_numpy(), units(t["vector"].to_pylist()))
 
-    ids, copies, other, vectors = parts(left)
+    ids, copies, vectors = parts(left)
     n = len(ids)
     if not same:
         b = parts(right)
-        ids, copies, other, vectors = (np.concatenate([x, y]) for x, y in zip((ids, copies, other, vectors), b))
+        ids, copies, vectors = (np.concatenate([x, y]) for x, y in zip((ids, copies, vectors), b))
     similar = vectors @ vectors.T >= least
     if not same:
         similar[:n, :n] = similar[n:, n:] = False
     np.fill_diagonal(similar, False)
-    # Two vectors with the same two cells meet in both; the smaller cell counts.  Without a second cell they meet once.
-    similar &= (other[:, None] != other[None, :]) | (cell < other[:, None]) | (other[:, None] == -1)
+    # A pair that also meets in an earlier cell counts there.
+    similar &= ~meet(left["before"].to_pylist() + ([] if same else right["before"].to_pylist()))
     links = similar @ copies
     rows = np.flatnonzero(similar.any(axis=1))
     order = np.argsort(ids, kind="stable")
@@ -108,13 +127,13 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
             near = []
             for v in batch.column("vector").to_pylist():
                 known = centres.value.get(len(v))
-                found = np.argsort(-(known @ (np.array(v) / np.linalg.norm(v))))[:2].tolist() if known is not None else [0]
-                near.append([(x, found[1 - i] if len(found) > 1 else -1) for i, x in enumerate(found)])
-            kind = pa.list_(pa.struct([("cell", pa.int32()), ("other", pa.int32())]))
-            yield batch.append_column("near", pa.array([[{"cell": c, "other": o} for c, o in x] for x in near], kind))
+                found = cells_of(known @ (np.array(v) / np.linalg.norm(v))) if known is not None else [0]
+                near.append([{"cell": c, "before": found[:i]} for i, c in enumerate(found)])
+            kind = pa.list_(pa.struct([("cell", pa.int32()), ("before", pa.list_(pa.int32()))]))
+            yield batch.append_column("near", pa.array(near, kind))
 
     assigned = map_batches(nodes, assign, "label int, vector array<double>, id long, copies long,"
-                           " near array<struct<cell: int, other: int>>")
+                           " near array<struct<cell: int, before: array<int>>>")
     cell = ["label", "length", "cell"]
     placed = written(assigned.select("label", F.size("vector").alias("length"), F.explode("near").alias("near"), "id", "copies",
                                      "vector").select("label", "length", "near.*", "id", "copies", "vector"), "cells")
@@ -124,9 +143,9 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
              .withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with")))
 
     def task(key: tuple, table: pa.Table) -> pa.Table:
-        low, high, cell = key[3].as_py(), key[4].as_py(), key[2].as_py()
+        low, high = key[3].as_py(), key[4].as_py()
         mine = np.asarray(table["block"]) == low
-        return compare(table.filter(pa.array(mine)), table.filter(pa.array(~mine)), low == high, cell, least)
+        return compare(table.filter(pa.array(mine)), table.filter(pa.array(~mine)), low == high, least)
 
     found = written(dealt.groupBy(*cell, "low", "high").applyInArrow(task, "id long, n_links long, linked long"), "links")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("linked").alias("b")))

@@ -161,6 +161,19 @@ def test_vectors_are_linked_as_by_brute_force(spark):
     assert all(got[i] == 0 for i in range(901, 906))
 
 
+def test_widely_spread_vectors_meet_in_a_cell(spark):
+    rng = np.random.default_rng(11)
+    one, aside = rng.normal(size=(2, 3000, 24))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    two = 0.94 * one + np.sqrt(1 - 0.94 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, v, 0) for i, v in enumerate(np.concatenate([one, two]).tolist())]
+    found = embedding_duplicates.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    links = [r["n_links"] for r in found]
+    assert max(links) == 1 and sum(links) >= 0.985 * len(rows)
+
+
 @pytest.mark.parametrize("cells, sample", [(1, 20_000), (64, 0)])
 def test_vectors_with_a_single_cell_are_linked(spark, monkeypatch, cells, sample):
     monkeypatch.setattr(embedding_duplicates, "SAMPLE", sample)  # 0: no vector of this length is sampled
