@@ -2,54 +2,85 @@
 
 Such a tokenizer never joins text across a blank that a visible character
 follows, so a text may be cut there and each part encoded alone.  Parts repeat
-a lot; only new ones reach the tokenizers library.
+a lot; only new ones reach the tokenizers library.  New parts in Latin letters,
+digits and ASCII signs are split into pieces here, by the tokenizer's own rule, and
+only their new pieces are encoded; all other parts go through the library's splitter.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 BLANK_RUN = re.compile(r" \s")
 BEFORE_WORD = re.compile(r" (?=\S)")
 
+# Latin letters from A to U+024F; the rest of that range are signs.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+SIMPLE = re.compile(rf"[!-~\n {LETTERS}]*")
+PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[0-9]+| ?[^\s0-9{LETTERS}]+|\s+(?!\S)|\s+")
 
-class _Parts(dict):
-    """Encoded ids, little-endian and four bytes each, by part of a text."""
 
-    def __init__(self, tokenizer: Tokenizer, lead: str):
-        self.split, self.model, self.lead = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model, lead
+class _Recent(dict):
+    """Values by key, made by `make` when they are new.
 
-    def __missing__(self, part: str) -> bytes:
-        ids = array("I")
-        for piece, _ in self.split(self.lead + part):
-            ids.extend([token.id for token in self.model.tokenize(piece)])
-        self[part] = found = ids.tobytes()
+    When `room` keys are held they become the old ones, which make way for the next lot;
+    a key that is used again moves over, so frequent keys stay.
+    """
+
+    def __init__(self, make, room: int):
+        self.make, self.room, self.old = make, room, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.old.get(key)
+        if found is None:
+            found = self.make(key)
+        if len(self) >= self.room:
+            self.old = dict(self)
+            self.clear()
+        self[key] = found
         return found
 
 
 class WordCachedEncoder:
-    """`encode(text)` equals the library's ids without added special tokens.
+    """`encode(text)` equals the library's ids, little-endian and four bytes each.
 
-    `definition` is the content of the tokenizer's JSON file.  At most about `room`
-    parts are remembered.
+    `definition` is the content of the tokenizer's JSON file.  No special tokens are added; their
+    strings inside a text become special tokens, as is the library's default, unless
+    `plain_specials` asks for ordinary text.  Up to twice `room` parts are remembered.
     """
 
-    def __init__(self, definition: str, room: int = 500_000):
+    def __init__(self, definition: str, room: int = 250_000, plain_specials: bool = False):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.first, self.rest, self.room = _Parts(self.tokenizer, ""), _Parts(self.tokenizer, " "), room
+        self.tokenizer.encode_special_tokens = plain_specials
+        self.special = [] if plain_specials else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.split, self.model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
+        rule = json.loads(definition)["pre_tokenizer"]
+        self.known_rule = (rule["type"], rule.get("use_regex"), rule.get("add_prefix_space")) == ("ByteLevel", True, False)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.signs = {c: as_bytes(chr(c))[0][0] for c in range(0x250) if SIMPLE.fullmatch(chr(c))}
+        self.pieces = _Recent(self._piece, room)
+        self.first = _Recent(self._part, room // 10)
+        self.rest = _Recent(lambda part: self._part(" " + part), room)
+
+    def _ids(self, piece: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        return self._ids(piece.translate(self.signs))
+
+    def _part(self, part: str) -> bytes:
+        if self.known_rule and SIMPLE.fullmatch(part):
+            return b"".join(map(self.pieces.__getitem__, PIECE.findall(part)))
+        return b"".join([self._ids(piece) for piece, _ in self.split(part)])
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
         if any(s in text for s in self.special):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self.rest) > self.room:
-            self.rest.clear()
-        if len(self.first) > self.room // 10:
-            self.first.clear()
         parts = BEFORE_WORD.split(text) if BLANK_RUN.search(text) or text[-1] == " " else text.split(" ")
         return self.first[parts[0]] + b"".join(map(self.rest.__getitem__, parts[1:]))

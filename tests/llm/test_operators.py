@@ -41,11 +41,23 @@ def test_cached_encoder_equals_the_library(tokenizer):
         encoder = byte_bpe.WordCachedEncoder(f.read(), room=50)
     rng = random.Random(1)
     parts = [" ", "  ", "\n", "\t", "\x1c", "\xa0", "é", "it's", "12", "!!", "<|endoftext|>", "中", "\x85", "ab"]
-    for text in ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]:
+    letters = [chr(c) for c in range(0x250)] + [" "] * 60 + ["'s", "'ll", "\n"] * 10
+    made = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    made += ["".join(rng.choices(letters, k=rng.randint(0, 12))) for _ in range(5000)]
+    for text in made:
         ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_special_strings_can_be_plain_text():
+    with open(path("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = byte_bpe.WordCachedEncoder(f.read(), plain_specials=True)
+    library = Tokenizer.from_file(path("byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    text = "a <|endoftext|> b<|endoftext|>"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts_equal_the_library(docs):
     model = sentencepiece.SentencePieceProcessor(model_file=path("piece_bpe_32k.model"))
     counted = docs.select("text", token_counts.count_tokens(docs, path("piece_bpe_32k.model")).alias("n"))
