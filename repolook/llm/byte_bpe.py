@@ -63,8 +63,8 @@ class WordCachedEncoder:
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.signs = {c: as_bytes(chr(c))[0][0] for c in range(0x250) if SIMPLE.fullmatch(chr(c))}
         self.pieces = _Recent(self._piece, room)
-        self.first = _Recent(self._part, room // 10)
-        self.rest = _Recent(lambda part: self._part(" " + part), room)
+        self.first = _Recent(self.part, room // 10)
+        self.rest = _Recent(lambda part: self.part(" " + part), room)
 
     def _ids(self, piece: str) -> bytes:
         return array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
@@ -72,7 +72,8 @@ class WordCachedEncoder:
     def _piece(self, piece: str) -> bytes:
         return self._ids(piece.translate(self.signs))
 
-    def _part(self, part: str) -> bytes:
+    def part(self, part: str) -> bytes:
+        """Ids of a part of a text, without remembering it."""
         if self.known_rule and SIMPLE.fullmatch(part):
             return b"".join(map(self.pieces.__getitem__, PIECE.findall(part)))
         return b"".join([self._ids(piece) for piece, _ in self.split(part)])
