@@ -57,3 +57,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def fold(key, folds: int):
     """A stable split of rows: crc32 of the key as text, modulo `folds`."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def shared_from(counted: DataFrame, most: int) -> int:
+    """The smallest power of two that the `n` of at most `most` rows of `counted` reach."""
+    sizes = dict(counted.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().collect())
+    level, held = 62, 0
+    while level and held + sizes.get(level - 1, 0) <= most:
+        level -= 1
+        held += sizes.get(level, 0)
+    return 1 << level

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolook.llm.byte_bpe import WordCachedEncoder
-from repolook.llm.common import map_batches, read, slices, tokenizer_path, written
+from repolook.llm.common import map_batches, read, shared_from, slices, tokenizer_path, written
 
 SHARED_PAIRS = 1_000_000
 REMEMBERED_WORDS = 200_000
@@ -212,16 +212,6 @@ def linked_documents(texts: DataFrame, make_aligner) -> DataFrame:
         "pair", "n", (F.col("n") == F.col("top")).alias("best"))
 
 
-def shared_from(counted: DataFrame, most: int) -> int:
-    """The smallest power of two that at most `most` pairs reach."""
-    sizes = dict(counted.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().collect())
-    level, held = 63, 0
-    while level and held + sizes.get(level - 1, 0) <= most:
-        level -= 1
-        held += sizes.get(level, 0)
-    return 1 << level
-
-
 def align_documents(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id", text: str = "text",
                     most_shared: int = SHARED_PAIRS) -> DataFrame:
     """Per document, its tokens, groups and links under the BPE at `a_path` and the SentencePiece model at `b_path`.
