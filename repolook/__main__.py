@@ -2,6 +2,9 @@
 
     python -m repolook clean-catalog --tables DIR --out DIR [--first-n 1000]
     python -m repolook build-catalog --tables DIR --out DIR
+    python -m repolook refresh-catalog --tables DIR --out DIR
+    python -m repolook text-monitor --text DIR --out DIR --checkpoint DIR
+    python -m repolook lookup-latency-stream --tables DIR --out DIR --checkpoint DIR [--replies DIR]
     python -m repolook train-lookup --tables DIR --model DIR [--hidden 128 --iterations 100 --seed 7]
     python -m repolook number-clients --tables DIR --out DIR
     python -m repolook dedupe-lines --tables DIR --out DIR
@@ -65,10 +68,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("name", nargs="?")
     p.add_argument("--tables", help="folder of <table>.parquet inputs")
     p.add_argument("--csv", help="clean-catalog: read the listing from this CSV file or folder instead")
-    p.add_argument("--multi-line", action="store_true", help="the CSV has line breaks inside quoted cells")
+    p.add_argument("--single-line", action="store_true", help="the CSV has no line breaks inside cells, so large files can be split")
     p.add_argument("--interval", help="streams: keep running with one batch per interval, such as '2 seconds'")
     p.add_argument("--max-files", type=int, help="streams: most input files per batch")
-    p.add_argument("--out", help="output folder")
+    p.add_argument("--text", help="text-monitor: folder of text files of sample lines, with the hour in each path")
+    p.add_argument("--replies", help="lookup-latency-stream: reply log to watch, such as OUT/reply_log of a lookup-stream")
+    p.add_argument("--out", help="output folder; refresh-catalog: folder of the catalog's versions")
     p.add_argument("--checkpoint", help="stream checkpoint folder")
     p.add_argument("--model", help="model folder (lookup catalog and classifier)")
     p.add_argument("--log", help="request log table folder")
@@ -79,8 +84,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--max-classes", type=int, default=cat.LOOKUP_CLASSES)
     p.add_argument("--master")
     a = p.parse_args(argv)
-    if not (a.tables or a.csv and a.job == "clean-catalog"):
+    if not (a.tables or a.csv and a.job == "clean-catalog" or a.text and a.job == "text-monitor"):
         p.error("--tables is required")
+    if a.job == "text-monitor" and not a.interval:
+        a.interval = "2 seconds"
     spark = build_session(f"repolook-{a.job}", a.master)
     for setting, value in (("interval", a.interval), ("maxFilesPerBatch", a.max_files)):
         if value:
@@ -88,11 +95,13 @@ def main(argv: list[str] | None = None) -> int:
     t = a.tables
 
     if a.job == "clean-catalog":
-        listing = files.read_listing_csv(spark, a.csv, a.multi_line) if a.csv else read_table(spark, t, "repo_listing")
+        listing = files.read_listing_csv(spark, a.csv, not a.single_line) if a.csv else read_table(spark, t, "repo_listing")
         clean = cat.clean_catalog_first_n(listing, a.first_n) if a.first_n else cat.clean_catalog(listing)
         files.write_csv(clean, a.out, order_by="row_id", columns=cat.CATALOG_FIELDS)
     elif a.job == "build-catalog":
         files.write_table(catalog_plans.catalog_rows(spark, t), a.out)
+    elif a.job == "refresh-catalog":
+        catalog_plans.refreshed(spark, t, a.out)
     elif a.job == "train-lookup":
         lookup.train_and_save(spark, read_table(spark, t, "repo_listing"), a.model, a.hidden, a.iterations,
                               a.seed, a.max_classes)
@@ -114,7 +123,10 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_broker_relay(spark, t, broker.client_registry(spark, t), a.log, a.out, a.checkpoint)
     elif a.job == "gradient-stream":
         jobs.run_gradient(spark, t, a.out, a.checkpoint)
-        files.write_table(jobs.gradient_reports(spark, a.out), f"{a.out}/reports")
+    elif a.job == "lookup-latency-stream":
+        jobs.run_lookup_latency(spark, t, a.out, a.checkpoint, a.replies)
+    elif a.job == "text-monitor":
+        jobs.run_text_monitor(spark, a.text, a.out, a.checkpoint)
     elif a.job == "fit-linear-stream":
         jobs.run_fit_linear(spark, t, a.out, a.checkpoint)
     elif a.job == "dedupe-stream":

@@ -143,3 +143,23 @@ def encode_codes(catalog: DataFrame) -> DataFrame:
 
 def encode_bits(catalog: DataFrame) -> DataFrame:
     return catalog.select("class_id", encode.bits(F.col("key")).alias("bits"))
+
+
+def refresh_catalog(served: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The served catalog brought up to date, every class keeping its number.
+
+    Rows are matched by key; where the fresh catalog repeats a key, its lowest class stands for it.  `status` is
+    'kept' or 'changed' for served classes that are still listed, 'removed' for those that are not, and 'added' for
+    new keys, which take the numbers after the highest served one in their fresh order.
+    """
+    fields = F.struct(*CATALOG_FIELDS)
+    first = (fresh.groupBy("key").agg(F.min_by(F.struct("class_id", *CATALOG_FIELDS), "class_id").alias("new"))
+             .select("key", "new.class_id", F.struct(*[F.col(f"new.{c}") for c in CATALOG_FIELDS]).alias("new")))
+    old = served.select("class_id", "key", fields.alias("old")).join(first.select("key", "new"), "key", "left")
+    status = F.when(F.col("new").isNull(), "removed").when(F.col("new").eqNullSafe(F.col("old")), "kept").otherwise("changed")
+    old = old.select("class_id", "key", F.coalesce("new", "old").alias("row"), status.alias("status"))
+    highest = served.agg(F.max("class_id")).first()[0]
+    added = index_rows(first.join(served.select("key").distinct(), "key", "left_anti"), ["class_id"], "place")
+    added = added.select((F.col("place") + F.lit(0 if highest is None else highest + 1)).cast("int").alias("class_id"), "key",
+                         F.col("new").alias("row"), F.lit("added").alias("status"))
+    return old.unionByName(added).select("class_id", "key", *[F.col(f"row.{c}") for c in CATALOG_FIELDS], "status")

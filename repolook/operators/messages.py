@@ -76,6 +76,33 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return df.withColumn("status", status)
 
 
+# A request with a separator and some text after it; a reply that starts with a whole number.
+ACCEPTED_REQUEST = r"(?s)\AC---.*?--."
+ACCEPTED_REPLY = r"\AS---[+-]?[0-9]+--"
+
+
+def accepted_lines(lines: DataFrame, *statuses: str) -> DataFrame:
+    """The accepted requests and replies among raw lines, with the fields `parse_lines` gives them.
+
+    Lines are chosen by the raw text, so that the filter runs first and the fields are cut
+    out once.  Filtering on the status column instead would copy the whole parser into the filter.
+    """
+    value = F.col("value")
+    payload = value.substr(F.lit(len(REQUEST_TAG + TAG_SEP) + 1), F.length(value))
+    pos = F.locate(FIELD_SEP, payload)
+    head, rest = _before(payload, pos), _after(payload, pos, len(FIELD_SEP))
+    is_request = value.startswith(REQUEST_TAG)
+    wanted = F.lit(False)
+    if "request" in statuses:
+        wanted = wanted | value.rlike(ACCEPTED_REQUEST)
+    if "reply" in statuses:
+        wanted = wanted | (value.rlike(ACCEPTED_REPLY) & head.try_cast("int").isNotNull())
+    return lines.where(wanted).select(
+        "*", F.when(is_request, head).alias("client_id"), F.when(is_request, rest).alias("text"),
+        F.when(~is_request, head.try_cast("int")).alias("client_no"), F.when(~is_request, rest).alias("body"),
+        F.when(is_request, "request").otherwise("reply").alias("status"))
+
+
 def classify_lines(parsed: DataFrame) -> DataFrame:
     return parsed.select("msg_id", "broker_id", "slot", "recv_at", "kind", "payload")
 

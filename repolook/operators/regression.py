@@ -12,11 +12,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolook.functions.parse import is_finite, is_number_text
 from repolook.functions.timecols import batch_start, utc_day
+from repolook.session import ship_package
 
 DIM = 4
 # The producers' generating model: y = 2 x1 + 3 x2 - x3 + 4.5 x4 + 10 + N(0, 0.5^2).
@@ -30,9 +32,10 @@ ZERO_WEIGHTS = (0.0, 0.0, 0.0, 0.0)
 ERRORS = ("no_label", "not_number", "not_finite", "dimension")
 
 
-def parse_samples(lines: DataFrame, dim: int = DIM) -> DataFrame:
+def parse_samples(lines: DataFrame, dim: int = DIM, keep: tuple[str, ...] = ("line_id", "producer_id", "recv_at")) -> DataFrame:
     """Parse distinct sample lines; bad lines get a reason instead of failing the batch.
 
+    `keep` names the columns that are passed on beside `features`, `label` and `error`.
     Checks, first failure wins: no '#' (no_label); a field that is not a decimal
     number, NaN or Infinity (not_number); a NaN or infinite value, overflow
     included (not_finite); not exactly `dim` features (dimension).
@@ -41,7 +44,7 @@ def parse_samples(lines: DataFrame, dim: int = DIM) -> DataFrame:
     hpos = F.locate("#", value)
     feats = F.transform(F.split(value.substr(F.lit(1), hpos - F.lit(1)), ",", -1), lambda x: F.trim(x))
     label_txt = F.trim(value.substr(hpos + F.lit(1), F.length(value) + F.lit(1)))
-    df = lines.select("line_id", "producer_id", "recv_at",
+    df = lines.select(*keep,
                       F.concat(feats, F.array(label_txt)).alias("_fields"),
                       F.size(feats).alias("_dim"), (hpos > 0).alias("_has_label"))
     numeric = F.forall("_fields", lambda x: is_number_text(x))
@@ -54,7 +57,7 @@ def parse_samples(lines: DataFrame, dim: int = DIM) -> DataFrame:
              .when(F.col("_dim") != dim, "dimension"))
     df = df.withColumn("error", error)
     ok = F.col("error").isNull()
-    return df.select("line_id", "producer_id", "recv_at",
+    return df.select(*keep,
                      F.when(ok, F.slice("_vals", 1, dim)).alias("features"),
                      F.when(ok, F.element_at("_vals", dim + 1)).alias("label"),
                      "error")
@@ -342,3 +345,43 @@ def gradient_report_line(grad_b: Column, grad_w: Column, loss: Column) -> Column
     return F.concat(F.lit("Grad: gB: "), grad_b.cast("string"), F.lit(" gW: "),
                     F.array_join(F.transform(grad_w, lambda g: g.cast("string")), " "),
                     F.lit(" error = "), loss.cast("string"))
+
+
+BACKTEST_SCHEMA = "day date, n_train long, n_test long, weights array<double>, bias double, loss double"
+
+
+def backtest(samples: DataFrame, least: int = 100, dim: int = DIM) -> DataFrame:
+    """For each day, the least-squares model of all earlier days and its loss on the day's own samples.
+
+    One scan yields each day's sums of products of features and of residuals under the producers' true model.
+    Running sums over the days give every day's training set, and its model is found as the difference
+    from the true one, which keeps the small residuals exact.  With fewer than `least` earlier samples there is no model.
+    """
+    ship_package(samples.sparkSession)
+    z = [*feature_cols(dim), F.lit(1.0)]
+    r = error_term(TRUE_WEIGHTS, TRUE_BIAS)
+    names = [f"z{i}_{j}" for i in range(dim + 1) for j in range(dim + 1)] + [f"r{i}" for i in range(dim + 1)]
+    sums = [F.sum(z[i] * z[j]) for i in range(dim + 1) for j in range(dim + 1)] + [F.sum(r * z[i]) for i in range(dim + 1)]
+    days = samples.groupBy(utc_day(F.col("recv_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(r * r).alias("rr"), F.array(*[s.alias(n) for s, n in zip(sums, names)]).alias("own"))
+    # One row for each day.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("day", "n", "rr", "own", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_train"),
+                       F.array(*[F.sum(F.col("own")[i]).over(earlier) for i in range(len(names))]).alias("past"))
+    true = np.array([*TRUE_WEIGHTS, TRUE_BIAS])
+
+    def fit(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                weights, bias, loss = None, None, None
+                if row.n_train >= least:
+                    square, side = np.split(np.array(row.past, float), [(dim + 1) ** 2])
+                    d = np.linalg.lstsq(square.reshape(dim + 1, dim + 1), -side, rcond=None)[0]
+                    square, side = np.split(np.array(row.own, float), [(dim + 1) ** 2])
+                    loss = float(row.rr + 2 * d @ side + d @ square.reshape(dim + 1, dim + 1) @ d) / row.n / 2
+                    weights, bias = (true + d)[:dim].tolist(), float((true + d)[dim])
+                out.append((row.day, row.n_train, row.n, weights, bias, loss))
+            yield pd.DataFrame(out, columns=["day", "n_train", "n_test", "weights", "bias", "loss"])
+
+    return days.mapInPandas(fit, BACKTEST_SCHEMA)

@@ -210,3 +210,29 @@ def approx_latency_quantiles(latency: DataFrame, accuracy: int = 10_000) -> Data
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("broker_id", "n", F.col("q")[0].cast("long").alias("p50_ms"),
                     F.col("q")[1].cast("long").alias("p95_ms")))
+
+
+def lookup_outages(requests: DataFrame, replies: DataFrame, wait_s: int = 60) -> DataFrame:
+    """Times when the lookup service stood still or fell behind: waits of over `wait_s` seconds that overlap or touch.
+
+    requests: one row per msg_id with `recv_at`; replies: msg_id and published_at.  Waits that begin within
+    the same `wait_s` seconds overlap, so they are first merged by that interval; what is left to
+    merge in order has one row for each interval, however many requests waited.
+    """
+    answered = replies.where("published_at IS NOT NULL").groupBy("msg_id").agg(F.min("published_at").alias("published_at"))
+    both = requests.select("msg_id", "recv_at").join(answered, "msg_id", "left")
+    both = both.withColumn("slot", F.floor(F.unix_micros("recv_at") / F.lit(wait_s * MICROS_PER_SECOND)))
+    wait = F.unix_micros("published_at") - F.unix_micros("recv_at")
+    slots = both.groupBy("slot").agg(
+        F.min(F.when(wait > wait_s * MICROS_PER_SECOND, F.col("recv_at"))).alias("session_start"),
+        F.max(F.when(wait > wait_s * MICROS_PER_SECOND, F.col("published_at"))).alias("session_end"),
+        F.count_if(wait > wait_s * MICROS_PER_SECOND).alias("n"))
+    outages = timeline.merge_sessions(slots.where("n > 0").withColumn("service", F.lit(0)), ["service"], 0).drop("service")
+    first, last = (F.floor(F.unix_micros(c) / F.lit(wait_s * MICROS_PER_SECOND)) for c in ("session_start", "session_end"))
+    silent = (both.where("published_at IS NULL").select("slot", "recv_at")
+              .join(outages.withColumn("slot", F.explode(F.sequence(first, last))), "slot")
+              .where(F.col("recv_at").between(F.col("session_start"), F.col("session_end")))
+              .groupBy("session_start").agg(F.count(F.lit(1)).alias("silent")))
+    return (outages.join(silent, "session_start", "left")
+            .select(F.col("session_start").alias("started_at"), F.col("session_end").alias("ended_at"), F.col("n").alias("n_delayed"),
+                    F.coalesce("silent", F.lit(0)).cast("long").alias("n_unanswered")))

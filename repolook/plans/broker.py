@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repolook.operators import capacity
 from repolook.operators import messages as msg
 from repolook.operators import traffic
 from repolook.sources import request_log as log_sink
@@ -22,14 +23,15 @@ def all_parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_lines(spark: SparkSession, tables_dir: str, columns: str, *statuses: str) -> DataFrame:
-    """Classified lines of the given statuses (default: all), one per msg_id, with `columns` besides.
+    """Accepted lines of the given statuses (default: all lines), one per msg_id, with `columns` besides.
 
     Copies of a line are identical, so lines are filtered and cut to the wanted
     columns first, and equal rows are then dropped by hashing.
     """
-    parsed = all_parsed_lines(spark, tables_dir)
     if statuses:
-        parsed = parsed.filter(F.col("status").isin(*statuses))
+        parsed = msg.accepted_lines(read_table(spark, tables_dir, "broker_lines"), *statuses)
+    else:
+        parsed = all_parsed_lines(spark, tables_dir)
     return parsed.select("msg_id", "status", *columns.split()).distinct()
 
 
@@ -156,3 +158,11 @@ def log_requests(spark, tables_dir, log_path: str | None = None):
     requests = msg.accepted_requests(parsed_lines(spark, tables_dir, "client_id text", "request"))
     log_sink.append_new_requests(spark, requests, log_path)
     return log_sink.read_log(spark, log_path)
+
+
+def broker_capacity_report(spark, tables_dir):
+    return capacity.broker_capacity(read_table(spark, tables_dir, "broker_slots"))
+
+
+def lookup_outage_report(spark, tables_dir):
+    return traffic.lookup_outages(parsed_lines(spark, tables_dir, "recv_at", "request"), read_table(spark, tables_dir, "reply_log"))

@@ -203,3 +203,38 @@ SELECT r.broker_id, r.day, count(*) AS n_replies, count(g.conn_id) AS n_delivere
        count(*) - count(g.conn_id) AS n_undeliverable, count(g.conn_id) / count(*) AS delivered_share
 FROM rep r LEFT JOIN registry g ON g.broker_id = r.broker_id AND g.client_no = r.client_no
 GROUP BY 1, 2"""
+
+BROKER_CAPACITY_REPORT = """
+WITH s AS (SELECT DISTINCT broker_id, conn_id, epoch_us(opened_at) AS a, epoch_us(closed_at) AS b FROM broker_slots),
+last AS (SELECT greatest(max(a), max(b)) AS t FROM s),
+real AS (SELECT * FROM s WHERE b IS NULL OR b > a),
+points AS (SELECT DISTINCT broker_id, t FROM (SELECT broker_id, a AS t FROM real UNION ALL SELECT broker_id, b FROM real WHERE b IS NOT NULL)),
+levels AS (SELECT p.broker_id, p.t, count(r.conn_id) AS n,
+                  coalesce(lead(p.t) OVER (PARTITION BY p.broker_id ORDER BY p.t), (SELECT t FROM last)) AS until
+           FROM points p LEFT JOIN real r ON r.broker_id = p.broker_id AND r.a <= p.t AND (r.b IS NULL OR r.b > p.t) GROUP BY 1, 2),
+peaks AS (SELECT broker_id, max(n) AS n, arg_min(t, [-n, t]) AS t, sum(CASE WHEN n > 9 THEN until - t ELSE 0 END) / 1e6 AS over
+          FROM levels GROUP BY 1)
+SELECT c.broker_id, c.n_connections, coalesce(p.n, 0) AS peak_open, timezone('UTC', make_timestamp(p.t)) AS peak_at,
+       coalesce(p.over, 0) AS seconds_over
+FROM (SELECT broker_id, count(DISTINCT conn_id) AS n_connections FROM s GROUP BY 1) c LEFT JOIN peaks p USING (broker_id)"""
+
+# Each accepted request with its earliest answer, if it has one.
+ANSWERS = LINES + """,
+answers AS (SELECT q.msg_id, q.broker_id, q.recv_at, q.recv_us, min(r.published_at) AS published_at
+            FROM req q LEFT JOIN reply_log r ON r.msg_id = q.msg_id GROUP BY ALL)
+"""
+
+LOOKUP_OUTAGE_REPORT = ANSWERS + """,
+waits AS (SELECT recv_at AS s, published_at AS e FROM answers WHERE epoch_us(published_at) - recv_us > 60000000),
+marked AS (SELECT *, CASE WHEN s <= max(e) OVER (ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS new
+           FROM waits),
+numbered AS (SELECT *, sum(new) OVER (ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS i FROM marked),
+outages AS (SELECT min(s) AS started_at, max(e) AS ended_at, count(*) AS n_delayed FROM numbered GROUP BY i)
+SELECT *, (SELECT count(*) FROM answers a WHERE a.published_at IS NULL AND a.recv_at BETWEEN started_at AND ended_at) AS n_unanswered
+FROM outages"""
+
+LOOKUP_STREAM_LATENCY = ANSWERS + """
+SELECT broker_id, timezone('UTC', make_timestamp(recv_us - recv_us % 2000000)) AS batch_start, count(*) AS n_requests,
+       count(published_at) AS n_answered, avg((epoch_us(published_at) - recv_us) / 1000) AS mean_latency_ms,
+       max((epoch_us(published_at) - recv_us) / 1000) AS max_latency_ms
+FROM answers GROUP BY 1, 2"""

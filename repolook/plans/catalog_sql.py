@@ -81,3 +81,18 @@ SELECT class_id,
            CASE WHEN (least(unicode(substr(rpad(key, 20, ' '), i, 1)), 127) >> k) & 1 = 1 THEN 1.0 ELSE -1.0 END)))
          AS bits
 FROM catalog"""
+
+
+REFRESH_CATALOG = CLEANED + "," + TEXT_ROWS.strip()[len("WITH"):] + """,
+served AS (SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS INTEGER) AS class_id, lower(name) AS key, name, description, url
+           FROM rows),
+first AS (SELECT DISTINCT ON (key) * FROM catalog ORDER BY key, class_id)
+SELECT s.class_id, s.key, coalesce(f.name, s.name) AS name, coalesce(f.description, s.description) AS description,
+       coalesce(f.url, s.url) AS url,
+       CASE WHEN f.key IS NULL THEN 'removed'
+            WHEN f.name = s.name AND f.description = s.description AND f.url = s.url THEN 'kept' ELSE 'changed' END AS status
+FROM served s LEFT JOIN first f ON f.key = s.key
+UNION ALL
+SELECT CAST(coalesce((SELECT max(class_id) FROM served), -1) + row_number() OVER (ORDER BY class_id) AS INTEGER),
+       key, name, description, url, 'added'
+FROM first WHERE key NOT IN (SELECT key FROM served)"""

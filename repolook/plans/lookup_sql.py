@@ -19,3 +19,11 @@ SELECT m.msg_id,
          AS reply_line,
        'Name: ' || c.name || '   DESCRIPTION:' || c.description || '   LINK:' || c.url AS result_line
 FROM matched m JOIN catalog c ON c.class_id = m.class_id"""
+
+
+CATALOG_GAP_REPORT = _BOTH + """,
+asked AS (SELECT lower(trim(regexp_replace(replace(regexp_replace(text, '[^ -~]', '', 'g'), ',', ''), ' +', ' ', 'g'))) AS name,
+                 broker_id, client_id, recv_at FROM req)
+SELECT name, count(*) AS n_requests, count(DISTINCT (broker_id, client_id)) AS n_clients, min(recv_at) AS first_recv_at,
+       max(recv_at) AS last_recv_at
+FROM asked WHERE name <> '' AND name NOT IN (SELECT key FROM catalog) GROUP BY name"""

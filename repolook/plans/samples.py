@@ -98,3 +98,7 @@ def sampled_batch_gradient(spark, tables_dir):
 
 def approx_label_quantiles(spark, tables_dir):
     return reg.label_quantiles(accepted_samples(spark, tables_dir))
+
+
+def backtest_linear_model(spark, tables_dir):
+    return reg.backtest(accepted_samples(spark, tables_dir))

@@ -96,3 +96,9 @@ def late_request_watermark_stream(spark, tables_dir):
     out, ck = _dirs(spark, "late_request_watermark_stream", tables_dir)
     jobs.run_late_requests(spark, tables_dir, out, ck)
     return jobs.late_requests_result(spark, out)
+
+
+def lookup_stream_latency(spark, tables_dir):
+    out, ck = _dirs(spark, "lookup_stream_latency", tables_dir)
+    jobs.run_lookup_latency(spark, tables_dir, out, ck)
+    return jobs.lookup_latency_result(spark, out)

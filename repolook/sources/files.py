@@ -9,17 +9,19 @@ from pyspark.sql import types as T
 LISTING_TEXT_COLUMNS = ["name", "description", "url", "language", "stars", "updated"]
 
 
-def read_listing_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_listing_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A repository listing CSV with a header, every cell as text, plus its file position.
 
     Cells keep their text exactly (no type inference); an empty cell reads as
-    missing, which the cleaner turns into 'nan'.  `multi_line` allows
-    quoted line breaks, at the cost of reading each file in one task.
+    missing, quoted or not, and the cleaner turns it into 'nan'.  Line breaks in quoted cells do
+    not split a record, at the cost of reading each file in one task; without `multi_line` large files are
+    split, and each line must be one record.
     The position `row_id` orders rows by file name, then by their place in the file.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in LISTING_TEXT_COLUMNS])
     df = (spark.read.schema(schema).option("header", True).option("escape", '"')
-          .option("multiLine", multi_line).csv(path))
+          .option("multiLine", multi_line).option("recursiveFileLookup", True).csv(path))
+    df = df.select(*[F.nullif(c, F.lit("")).alias(c) for c in LISTING_TEXT_COLUMNS], "_metadata")
     # Spark reads files in any order, but the rows of one split in theirs: `_read` grows inside a split.
     df = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
                    F.monotonically_increasing_id().alias("_read"))

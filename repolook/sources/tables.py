@@ -8,6 +8,7 @@ being re-inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REPO_LISTING = T.StructType([
@@ -52,6 +53,12 @@ REQUEST_LOG = T.StructType([
     T.StructField("logged_at", T.TimestampType()),
 ])
 
+REPLY_LOG = T.StructType([
+    T.StructField("reply_id", T.LongType(), False),
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 SAMPLE_LINES = T.StructType([
     T.StructField("line_id", T.LongType(), False),
     T.StructField("producer_id", T.LongType()),
@@ -73,6 +80,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "broker_slots": BROKER_SLOTS,
     "broker_lines": BROKER_LINES,
     "request_log": REQUEST_LOG,
+    "reply_log": REPLY_LOG,
     "sample_lines": SAMPLE_LINES,
     "linear_models": LINEAR_MODELS,
 }
@@ -90,23 +98,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def files_per_batch(spark: SparkSession, most: int | None = None) -> str:
+    """The most files a stream takes into one batch: `most`, or the session setting
+    `spark.repolook.stream.maxFilesPerBatch`, or else `FILES_PER_BATCH`."""
+    return str(most or spark.conf.get("spark.repolook.stream.maxFilesPerBatch", FILES_PER_BATCH))
+
+
+def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of all text files in `folder` and below, as they arrive: `value` and the `file` of each."""
+    return (spark.readStream.option("recursiveFileLookup", True)
+            .option("maxFilesPerTrigger", files_per_batch(spark, max_files_per_trigger)).text(folder)
+            .select("value", F.col("_metadata.file_path").alias("file")))
+
+
 def read_stream(spark: SparkSession, tables_dir: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, path: str | None = None) -> DataFrame:
     """Stream scan of one table: every new file of the dataset becomes input.
 
     The table may be a single file or a folder of part files; a single file
     is picked out of its folder by name, since file streams watch folders.
-    A batch takes at most `max_files_per_trigger` files, by default the session
-    setting `spark.repolook.stream.maxFilesPerBatch` or else `FILES_PER_BATCH`.
+    `path` names a dataset of the same form that lies elsewhere.
     """
-    path = table_path(tables_dir, name)
+    path = path or table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
-    bound = max_files_per_trigger or spark.conf.get("spark.repolook.stream.maxFilesPerBatch", FILES_PER_BATCH)
-    reader = reader.option("maxFilesPerTrigger", str(bound))
+    reader = reader.option("maxFilesPerTrigger", files_per_batch(spark, max_files_per_trigger))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return reader.option("pathGlobFilter", f"{name}.parquet").load(tables_dir)
+        folder, _, file = path.rpartition("/")
+        return reader.option("pathGlobFilter", file).load(folder)
     return reader.load(path)

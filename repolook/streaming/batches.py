@@ -55,6 +55,31 @@ class BatchTable:
         return self.read().filter(F.col(BATCH_COL) < F.lit(int(batch_id)))
 
 
+class Ledger:
+    """Report lines that were published, each key once, in the micro-batch in which it was done.
+
+    A micro-batch that is repeated after a stop sees the same earlier entries and so publishes
+    the same lines again in their old place: a stop between computing and publishing
+    neither repeats nor loses one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "batch_start"):
+        self.key = key
+        self.table = BatchTable(spark, path, T.StructType([T.StructField(key, T.TimestampType()), T.StructField("line", T.StringType())]))
+
+    def publish(self, lines: DataFrame, batch_id: int, since=None) -> None:
+        """Publish the `lines` whose key no earlier micro-batch published; all have keys from `since` on."""
+        earlier = self.table.read().where(F.col(BATCH_COL) != F.lit(int(batch_id)))
+        if batch_id >= 0:
+            earlier = earlier.where(F.col(BATCH_COL) < F.lit(int(batch_id)))
+        if since is not None:
+            earlier = earlier.where(F.col(self.key) >= F.lit(since))
+        self.table.write(lines.join(earlier.select(self.key), self.key, "left_anti"), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(self.key, "line")
+
+
 def fresh_rows(batch: DataFrame, batch_id: int, seen: BatchTable, key: str, time_col: str) -> DataFrame:
     """Rows of this micro-batch whose key no earlier micro-batch delivered.
 

@@ -19,9 +19,9 @@ from repolook.operators import classifier as clf
 from repolook.operators import messages as msg
 from repolook.operators import online, regression as reg, timeline, traffic
 from repolook.sources import request_log as log_sink
-from repolook.sources.tables import BROKER_LINES, read_stream
+from repolook.sources.tables import BROKER_LINES, REPLY_LOG, read_stream, read_text_stream
 from repolook.session import path_exists
-from repolook.streaming.batches import BatchTable, fresh_rows, run_stream, seen_table
+from repolook.streaming.batches import BatchTable, Ledger, fresh_rows, run_stream, seen_table
 
 
 _TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
@@ -81,7 +81,7 @@ def run_request_rate(spark, tables_dir, out_dir, checkpoint, window_s=60, slide_
 
     def handle(batch, batch_id):
         rows = _fresh_lines(spark, out_dir, batch, batch_id)
-        req = msg.accepted_requests(msg.parse_lines(rows))
+        req = msg.accepted_requests(msg.accepted_lines(rows, "request"))
         win = F.window("recv_at", f"{window_s} seconds", f"{slide_s} seconds")
         counts = (req.groupBy("broker_id", win.alias("w")).agg(F.count(F.lit(1)).alias("n"))
                   .select("broker_id", F.col("w.start").alias("window_start"),
@@ -110,7 +110,7 @@ def run_client_sessions(spark, tables_dir, out_dir, checkpoint, gap_s=traffic.SE
 
     def handle(batch, batch_id):
         rows = _fresh_lines(spark, out_dir, batch, batch_id)
-        req = msg.accepted_requests(msg.parse_lines(rows)).select(*keys, F.col("recv_at").alias("t"))
+        req = msg.accepted_requests(msg.accepted_lines(rows, "request")).select(*keys, F.col("recv_at").alias("t"))
         pieces.write(timeline.local_sessions(req, keys, gap_s), batch_id)
         rows.unpersist()
 
@@ -133,7 +133,7 @@ def run_top_names_hourly(spark, tables_dir, out_dir, checkpoint, max_files=None)
 
     def handle(batch, batch_id):
         rows = _fresh_lines(spark, out_dir, batch, batch_id)
-        req = msg.accepted_requests(msg.parse_lines(rows))
+        req = msg.accepted_requests(msg.accepted_lines(rows, "request"))
         counts = (req.groupBy(floor_time(F.col("recv_at"), 3600).alias("hour_start"),
                               request_name(F.col("text")).alias("name"))
                   .agg(F.count(F.lit(1)).alias("n")))
@@ -157,7 +157,7 @@ def run_log_requests(spark, tables_dir, log_path, checkpoint, jdbc=None, max_fil
 
     def handle(batch, batch_id):
         rows = _fresh_lines(spark, seen_dir, batch, batch_id)
-        req = msg.accepted_requests(msg.parse_lines(rows))
+        req = msg.accepted_requests(msg.accepted_lines(rows, "request"))
         log_sink.append_new_requests(spark, req, log_path, jdbc)
         rows.unpersist()
 
@@ -176,7 +176,7 @@ def run_route_replies(spark, tables_dir, registry: DataFrame, out_dir, checkpoin
 
     def handle(batch, batch_id):
         rows = _fresh_lines(spark, out_dir, batch, batch_id)
-        replies = msg.accepted_replies(msg.parse_lines(rows))
+        replies = msg.accepted_replies(msg.accepted_lines(rows, "reply"))
         routed.write(msg.route_replies(replies, reg_table), batch_id)
         rows.unpersist()
 
@@ -234,10 +234,14 @@ REPLY_SCHEMA = _schema("msg_id bigint, client_id string, class_id int, score dou
 
 
 def run_lookup(spark, tables_dir, model_dir, log_path, out_dir, checkpoint, jdbc=None, max_files=None):
-    """Answer every accepted request with the saved model's prediction, log it, publish the reply."""
+    """Answer every accepted request with the saved model's prediction, log it, publish the reply.
+
+    `reply_log` below `out_dir` records when each request's reply was published.
+    """
     model = clf.load_model(f"{model_dir}/model")
     catalog = spark.read.parquet(f"{model_dir}/catalog").persist()
     replies = BatchTable(spark, f"{out_dir}/replies", REPLY_SCHEMA)
+    reply_log = BatchTable(spark, f"{out_dir}/reply_log", REPLY_LOG)
     quarantine = BatchTable(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
 
     def handle(batch, batch_id):
@@ -250,6 +254,9 @@ def run_lookup(spark, tables_dir, model_dir, log_path, out_dir, checkpoint, jdbc
         line = msg.render_reply_line(F.col("client_id"), F.col("name"), F.col("description"), F.col("url"))
         replies.write(answered.select("msg_id", "client_id", "class_id", "score", line.alias("reply_line")),
                       batch_id)
+        # A request is answered once, so its id also numbers the reply.
+        published = replies.read().where(F.col("batch_id") == batch_id)
+        reply_log.write(published.select(F.col("msg_id").alias("reply_id"), "msg_id", F.current_timestamp().alias("published_at")), batch_id)
         parsed.unpersist()
         rows.unpersist()
 
@@ -260,6 +267,52 @@ def lookup_result(spark, out_dir):
     return BatchTable(spark, f"{out_dir}/replies", REPLY_SCHEMA).read().drop("batch_id")
 
 
+# ------------------------------------------------------------------ latency of the lookup service
+
+ANSWERED_SCHEMA = _schema("msg_id bigint, broker_id bigint, recv_at timestamp, published_at timestamp, part bigint")
+LATENCY_PARTIAL = _schema("broker_id bigint, batch_start timestamp, n bigint, answered bigint, total_us bigint, longest_us bigint, part bigint")
+IDS_PER_PART = 1 << 20
+
+
+def run_lookup_latency(spark, tables_dir, out_dir, checkpoint, reply_log=None, seconds=2, max_files=None):
+    """Watch requests and replies as they arrive, in any order, and keep counts and latencies per broker and batch.
+
+    Both streams are kept by ranges of message ids.  A micro-batch works out anew only the ranges it touches, from all
+    that is known of them, so a reply may come before its request or long after it, and a repeated micro-batch
+    changes nothing.  `reply_log` names the log to watch; by default it is the table beside the broker lines.
+    """
+    seen = BatchTable(spark, f"{out_dir}/seen", ANSWERED_SCHEMA, ("part",))
+    requests = msg.accepted_lines(_lines_stream(spark, tables_dir, max_files), "request").select("msg_id", "broker_id", "recv_at")
+    replies = (read_stream(spark, tables_dir, "reply_log", max_files, reply_log).where("published_at IS NOT NULL")
+               .select("msg_id", "published_at"))
+
+    def per_message(rows):
+        return rows.groupBy("part", "msg_id").agg(F.min("broker_id").alias("broker_id"), F.min("recv_at").alias("recv_at"),
+                                                  F.min("published_at").alias("published_at"))
+
+    def handle(batch, batch_id):
+        seen.write(per_message(batch.withColumn("part", F.floor(F.col("msg_id") / IDS_PER_PART))), batch_id)
+        known = seen.read().where(F.col("batch_id") <= batch_id)
+        parts = [r.part for r in known.where(F.col("batch_id") == batch_id).select("part").distinct().collect()]
+        latency = F.unix_micros("published_at") - F.unix_micros("recv_at")
+        partials = (per_message(known.where(F.col("part").isin(parts))).where("recv_at IS NOT NULL")
+                    .groupBy("part", "broker_id", batch_start(F.col("recv_at"), seconds).alias("batch_start"))
+                    .agg(F.count(F.lit(1)).alias("n"), F.count("published_at").alias("answered"), F.sum(latency).alias("total_us"),
+                         F.max(latency).alias("longest_us")))
+        (partials.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("part").parquet(f"{out_dir}/partials"))
+
+    run_stream(requests.unionByName(replies, allowMissingColumns=True), handle, checkpoint, "lookup_stream_latency")
+
+
+def lookup_latency_result(spark, out_dir):
+    """Per broker and batch of requests: how many there were, how many were answered, and the mean and longest latency."""
+    partials = spark.read.schema(LATENCY_PARTIAL).parquet(f"{out_dir}/partials")
+    return (partials.groupBy("broker_id", "batch_start")
+            .agg(F.sum("n").alias("n_requests"), F.sum("answered").alias("n_answered"),
+                 (F.sum("total_us") / F.nullif(F.sum("answered"), F.lit(0)) / 1000).alias("mean_latency_ms"), (F.max("longest_us") / 1000).alias("max_latency_ms")))
+
+
 # ------------------------------------------------------------------ gradient monitor
 
 GRADIENT_PARTIAL = _schema("batch_start timestamp, n bigint, se0 double, se1 double, se2 double, "
@@ -273,36 +326,61 @@ def _fresh_samples(spark, out_dir, batch, batch_id):
 
 
 def _parse_and_quarantine(rows, quarantine, batch_id):
-    parsed = reg.parse_samples(rows).persist()
-    bad = (parsed.filter(F.col("error").isNotNull()).select("line_id", "error")
-           .join(rows.select("line_id", "producer_id", "recv_at", "value"), "line_id")
-           .select("line_id", "producer_id", "recv_at", "value", F.col("error").alias("reason")))
-    quarantine.write(bad, batch_id)
+    parsed = reg.parse_samples(rows, keep=("line_id", "producer_id", "recv_at", "value")).persist()
+    quarantine.write(parsed.filter(F.col("error").isNotNull()).withColumnRenamed("error", "reason"), batch_id)
     return parsed
 
 
-def run_gradient(spark, tables_dir, out_dir, checkpoint, weights=reg.ZERO_WEIGHTS, bias=0.0, seconds=2, max_files=None):
-    """Per 2-second window of samples, partial sums of the gradient at fixed weights."""
+LATENESS_S = 600
+CLOCK_SCHEMA = _schema("seen_to timestamp")
+
+
+def run_gradient(spark, tables_dir, out_dir, checkpoint, weights=reg.ZERO_WEIGHTS, bias=0.0, seconds=2, max_files=None,
+                 lateness_s=LATENESS_S, close=True):
+    """Per 2-second window of samples, partial sums of the gradient at fixed weights, and one published report.
+
+    A window's report is published once samples `lateness_s` younger than its end have arrived; a sample
+    that comes later than that still counts in `gradient_result`.  When the stream ends, `close` publishes the open windows.
+    """
     partials = BatchTable(spark, f"{out_dir}/partials", GRADIENT_PARTIAL)
     quarantine = BatchTable(spark, f"{out_dir}/quarantine", SAMPLE_QUARANTINE)
+    clock = BatchTable(spark, f"{out_dir}/clock", CLOCK_SCHEMA)
+    ledger = Ledger(spark, f"{out_dir}/reports")
 
     def handle(batch, batch_id):
         rows = _fresh_samples(spark, out_dir, batch, batch_id)
         parsed = _parse_and_quarantine(rows, quarantine, batch_id)
         e = reg.error_term(weights, bias)
         xs = reg.feature_cols(len(weights))
-        sums = (reg.accepted(parsed).groupBy(batch_start(F.col("recv_at"), seconds).alias("batch_start"))
+        start = batch_start(F.col("recv_at"), seconds)
+        sums = (reg.accepted(parsed).groupBy(start.alias("batch_start"))
                 .agg(F.count(F.lit(1)).alias("n"), *[F.sum(e * x).alias(f"se{j}") for j, x in enumerate(xs)],
                      F.sum(e).alias("se"), F.sum(e * e).alias("see")))
         partials.write(sums, batch_id)
+        first, last = parsed.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max("recv_at"))).first()
         parsed.unpersist()
         rows.unpersist()
+        if last is None:
+            return
+        before = clock.read_before(batch_id).agg(F.unix_micros(F.max("seen_to"))).first()[0]
+        last = last if before is None else max(last, before)
+        clock.write(spark.range(1).select(F.timestamp_micros(F.lit(last)).alias("seen_to")), batch_id)
+        # Windows that close now ended after the last time of closing, or got their first samples late.
+        lateness, length = lateness_s * MICROS_PER_SECOND, seconds * MICROS_PER_SECOND
+        since = F.timestamp_micros(F.lit(first if before is None else min(first, before - lateness - length)))
+        until = F.timestamp_micros(F.lit(last - lateness - length))
+        done = partials.read().where((F.col("batch_id") <= batch_id) & F.col("batch_start").between(since, until))
+        ledger.publish(_report_lines(_merged_gradient(done)), batch_id, since)
 
     run_stream(read_stream(spark, tables_dir, "sample_lines", max_files), handle, checkpoint, "gradient_stream")
+    if close:
+        last = partials.read().agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            # A number of its own below zero, which no later micro-batch overwrites.
+            ledger.publish(gradient_report_rows(spark, out_dir), -1 - last)
 
 
-def gradient_result(spark, out_dir):
-    p = BatchTable(spark, f"{out_dir}/partials", GRADIENT_PARTIAL).read()
+def _merged_gradient(p):
     g = p.groupBy("batch_start").agg(F.sum("n").alias("n"), *[F.sum(f"se{j}").alias(f"se{j}") for j in range(4)],
                                      F.sum("se").alias("se"), F.sum("see").alias("see"))
     n = F.col("n")
@@ -311,10 +389,59 @@ def gradient_result(spark, out_dir):
                     (F.col("se") / n).alias("grad_b"), (F.col("see") / n / 2).alias("loss"))
 
 
+def _report_lines(g):
+    return g.select("batch_start", reg.gradient_report_line(F.col("grad_b"), F.col("grad_w"), F.col("loss")).alias("line"))
+
+
+def gradient_result(spark, out_dir):
+    return _merged_gradient(BatchTable(spark, f"{out_dir}/partials", GRADIENT_PARTIAL).read())
+
+
+def gradient_report_rows(spark, out_dir):
+    """The report line of every window as it stands now."""
+    return _report_lines(gradient_result(spark, out_dir))
+
+
 def gradient_reports(spark, out_dir):
-    g = gradient_result(spark, out_dir)
-    return g.select("batch_start", reg.gradient_report_line(F.col("grad_b"), F.col("grad_w"), F.col("loss"))
-                    .alias("line"))
+    """The report lines that were published."""
+    return Ledger(spark, f"{out_dir}/reports").read()
+
+
+# ------------------------------------------------------------------ gradient monitor on text lines
+
+FILE_GRADIENT = _schema("batch_start timestamp, n bigint, grad_w array<double>, grad_b double, loss double")
+REJECTED_LINES = _schema("batch_start timestamp, file string, value string, reason string")
+# The hour a file holds, as it stands in the file's path: 2026-03-01T05.
+HOUR_IN_PATH = r".*([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2})"
+
+
+def run_text_monitor(spark, folder, out_dir, checkpoint, weights=reg.ZERO_WEIGHTS, bias=0.0, max_files=None):
+    """Gradient, loss and report of each text file of sample lines, one file being one batch.
+
+    Lines carry neither an id nor a time: equal lines each count, and a file's path names its hour.  A file
+    arrives whole, so its report is published with the micro-batch that reads it.  Lines that are
+    no sample, and all lines of a file without an hour, go to the table of rejected lines with the reason.
+    """
+    results = BatchTable(spark, f"{out_dir}/gradients", FILE_GRADIENT)
+    rejected = BatchTable(spark, f"{out_dir}/rejected", REJECTED_LINES)
+    ledger = Ledger(spark, f"{out_dir}/reports")
+    hour = F.try_to_timestamp(F.concat(F.nullif(F.regexp_extract("file", HOUR_IN_PATH, 1), F.lit("")), F.lit(":00:00Z")),
+                              F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+
+    def handle(batch, batch_id):
+        parsed = reg.parse_samples(batch.withColumn("batch_start", hour), keep=("batch_start", "file", "value")).persist()
+        reason = F.when(F.col("batch_start").isNull(), "no_hour").otherwise(F.col("error"))
+        rejected.write(parsed.withColumn("reason", reason).where("reason is not null"), batch_id)
+        good = reg.accepted(parsed).where("batch_start is not null")
+        results.write(good.groupBy("batch_start").agg(*reg.gradient_aggs(reg.error_term(weights, bias), len(weights))), batch_id)
+        parsed.unpersist()
+        ledger.publish(_report_lines(results.read().where(F.col("batch_id") == batch_id)), batch_id)
+
+    run_stream(read_text_stream(spark, folder, max_files), handle, checkpoint, "live_gradient_monitor")
+
+
+def text_monitor_result(spark, out_dir):
+    return BatchTable(spark, f"{out_dir}/gradients", FILE_GRADIENT).read().drop("batch_id")
 
 
 # ------------------------------------------------------------------ online learner
@@ -406,7 +533,7 @@ def run_late_requests(spark, tables_dir, out_dir, checkpoint, max_files=None):
 
     def handle(batch, batch_id):
         rows = _fresh_lines(spark, out_dir, batch, batch_id)
-        stamped.write(msg.accepted_requests(msg.parse_lines(rows)).filter(F.col("sent_at").isNotNull()), batch_id)
+        stamped.write(msg.accepted_requests(msg.accepted_lines(rows, "request")).filter(F.col("sent_at").isNotNull()), batch_id)
         rows.unpersist()
 
     run_stream(_lines_stream(spark, tables_dir, max_files), handle, checkpoint, "late_request_watermark_stream")

@@ -15,7 +15,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["repo_listing", "catalog_lines", "broker_slots", "broker_lines", "request_log",
+TABLES = ["repo_listing", "catalog_lines", "broker_slots", "broker_lines", "request_log", "reply_log",
           "sample_lines", "linear_models"]
 
 

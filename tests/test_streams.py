@@ -1,6 +1,7 @@
 """Streams: several micro-batches with replays across them, and restarts, give the batch result once."""
 
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -113,3 +114,57 @@ def test_fit_linear_state_saved_per_batch(spark, split_tables, scratch):
         assert x.batch_start == y.batch_start and x.n == y.n
         assert x.weights == pytest.approx(y.weights, rel=1e-9, abs=1e-15)
         assert x.loss == pytest.approx(y.loss, rel=1e-9)
+
+
+def _stop_before_publishing(out, ck, batch):
+    """As after a stop between computing and publishing: the batch's reports and its commit are missing."""
+    os.remove(os.path.join(ck, "commits", str(batch)))
+    crc = os.path.join(ck, "commits", f".{batch}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    shutil.rmtree(os.path.join(out, "reports", f"batch_id={batch}"), ignore_errors=True)
+
+
+def test_gradient_reports_are_published_once_as_windows_close(spark, split_tables, scratch):
+    out, ck = f"{scratch}/g", f"{scratch}/g_ck"
+    jobs.run_gradient(spark, split_tables, out, ck, max_files=1, close=False)
+    published = jobs.gradient_reports(spark, out).collect()
+    starts = [r.batch_start for r in published]
+    windows = [r.batch_start for r in jobs.gradient_result(spark, out).collect()]
+    youngest = spark.read.parquet(f"{out}/clock").agg(F.max("seen_to")).first()[0]
+    closed = {w for w in windows if (youngest - w).total_seconds() >= jobs.LATENESS_S + 2}
+    assert len(starts) == len(set(starts)) and set(starts) == closed and closed != set(windows)
+    batches = spark.read.parquet(f"{out}/reports").select("batch_id").distinct().count()
+    assert batches == 3  # reports come out while the stream runs, not at its end
+    _stop_before_publishing(out, ck, 2)
+    jobs.run_gradient(spark, split_tables, out, ck, max_files=1, close=False)
+    spark.catalog.clearCache()
+    assert sorted(jobs.gradient_reports(spark, out).collect()) == sorted(published)
+    for _ in range(2):
+        jobs.run_gradient(spark, split_tables, out, ck, max_files=1)
+        assert sorted(r.batch_start for r in jobs.gradient_reports(spark, out).collect()) == sorted(windows)
+
+
+def test_text_monitor_reports_each_file_once_in_any_order(spark, scratch):
+    # Sample lines made up for the test; the last file has no hour in its path.
+    days = {"2026-03-01T05": ["1,2,3,4#5", "1,2,3,4#5", "bad", ""], "2026-03-01T04": ["0.5,0,0,1#-2", "NaN,1,1,1#1"],
+            "2026-03-02T00": ["only bad lines"], "unnamed": ["1,2,3,4#5"]}
+    for name, order in (("a", list(days)), ("b", list(reversed(days)))):
+        folder = f"{scratch}/{name}"
+        for i, hour in enumerate(order):
+            os.makedirs(f"{folder}/{hour}")
+            lines = days[hour] if name == "a" else days[hour][::-1]
+            with open(f"{folder}/{hour}/lines.txt", "w") as f:
+                f.write("".join(line + "\n" for line in lines))
+            os.utime(f"{folder}/{hour}/lines.txt", (1_000_000 + i, 1_000_000 + i))
+        out, ck = f"{scratch}/{name}_out", f"{scratch}/{name}_ck"
+        jobs.run_text_monitor(spark, folder, out, ck, max_files=1)
+        _stop_before_publishing(out, ck, 3)
+        jobs.run_text_monitor(spark, folder, out, ck, max_files=1)
+        spark.catalog.clearCache()
+        found = {r.batch_start.strftime("%dT%H"): (r.n, list(r.grad_w), r.grad_b, r.loss) for r in jobs.text_monitor_result(spark, out).collect()}
+        assert found == {"01T05": (2, [-5.0, -10.0, -15.0, -20.0], -5.0, 12.5), "01T04": (1, [1.0, 0.0, 0.0, 2.0], 2.0, 2.0)}
+        lines = {r.batch_start.strftime("%dT%H"): r.line for r in jobs.gradient_reports(spark, out).collect()}
+        assert lines["01T05"] == "Grad: gB: -5.0 gW: -5.0 -10.0 -15.0 -20.0 error = 12.5" and len(lines) == 2
+        reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/rejected").collect())
+        assert reasons == ["no_hour", "no_label", "no_label", "no_label", "not_finite"]
