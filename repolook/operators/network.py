@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,36 +163,79 @@ def gradient_step(rows: DataFrame, w1: np.ndarray, w2: np.ndarray, x_col: str =
                     loss.alias("loss")))
 
 
-def fit_sigmoid_network(rows: DataFrame, n_in: int, n_hidden: int, n_out: int, steps: int = 30,
-                        rate: float = 1.0, seed: int = 7, x_col: str = "x", target_col: str = "target",
-                        max_weights: int = 4_000_000):
-    """Train by repeated averaged back-propagation steps from uniform [-1, 1) weights.
+def scaled_codes(text: Column) -> Column:
+    """The 20 character codes as inputs near zero, where sigmoid units still react: code 80 is 0, and 20 codes are 1."""
+    return F.transform(encode.codes(text), lambda c: (F.least(c, F.lit(127)).cast("double") - 80) / 20)
 
-    Returns (w1, w2, history) with history a list of (step, loss before the step).
+
+def fit_sigmoid_network(rows: DataFrame, n_in: int, n_hidden: int, n_out: int, steps: int = 200, rate: float = 0.05,
+                        seed: int = 7, x_col: str = "x", target_col: str = "target", max_weights: int = 4_000_000):
+    """Train by repeated averaged back-propagation steps over all rows.
+
+    The squared error of a row's own class counts `n_out` times: otherwise the many other classes, whose output should
+    be zero, soon switch all outputs off.  Every weight takes steps of its own length, by the running means of its
+    gradient and of its square.  The driver receives one gradient, the size of the network, from each of at most as many tasks as
+    there are cores.  Returns (w1, w2, history), history being (step, loss before the step).
     Refuses a network with more than `max_weights` weights.
     """
     size = n_hidden * n_in + n_out * n_hidden
     if size > max_weights:
         raise ValueError(f"network of {size} weights exceeds the limit of {max_weights}")
+    context = rows.sparkSession.sparkContext
+    ship_package(rows.sparkSession)
     rng = np.random.default_rng(seed)
-    w1 = rng.uniform(-1.0, 1.0, (n_hidden, n_in))
-    w2 = rng.uniform(-1.0, 1.0, (n_out, n_hidden))
-    data = rows.select(x_col, target_col).cache()
-    history = []
+    weights = [rng.normal(0, 2 / np.sqrt(n_in), (n_hidden, n_in)), rng.normal(0, 1 / np.sqrt(n_hidden), (n_out, n_hidden))]
+
+    def gradients(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            w1, w2 = shared.value
+            g1, g2, loss, n = np.zeros_like(w1), np.zeros_like(w2), 0.0, 0
+            for batch in batches:
+                x = batch.column(0).flatten().to_numpy().reshape(-1, n_in)
+                own = np.arange(len(x)), batch.column(1).to_numpy()
+                a = _sigmoid(x @ w1.T)
+                o = _sigmoid(a @ w2.T)
+                error = o.copy()
+                error[own] -= 1
+                loss += 0.5 * float((error ** 2).sum())
+                error[own] *= n_out
+                d2 = error * o * (1 - o)
+                g2 += d2.T @ a
+                g1 += (a * (1 - a) * (d2 @ w2)).T @ x
+                n += len(x)
+            yield pa.RecordBatch.from_pydict({"n": [n], "loss": [loss], "g1": [g1.tobytes()], "g2": [g2.tobytes()]})
+        return run
+
+    data = rows.select(F.col(x_col).cast("array<double>"), F.col(target_col).cast("long")).repartition(context.defaultParallelism).persist()
+    history, mean, square = [], [0.0, 0.0], [0.0, 0.0]
     try:
         for step in range(1, steps + 1):
-            vals = {(r.layer, r.idx): r.value for r in gradient_sums(data, w1, w2, x_col, target_col).collect()}
-            n = vals.get((0, 0), 0.0)
+            shared = context.broadcast(tuple(weights))
+            found = data.mapInArrow(gradients(shared), "n long, loss double, g1 binary, g2 binary").collect()
+            shared.destroy()
+            n = sum(r.n for r in found)
             if not n:
                 break
-            history.append((step, vals[(0, 1)] / n))
-            g1 = np.array([vals[(1, i)] for i in range(w1.size)]).reshape(w1.shape)
-            g2 = np.array([vals[(2, i)] for i in range(w2.size)]).reshape(w2.shape)
-            w1 = w1 + rate * g1 / n
-            w2 = w2 + rate * g2 / n
+            history.append((step, sum(r.loss for r in found) / n))
+            for i, part in enumerate(("g1", "g2")):
+                g = sum(np.frombuffer(r[part]) for r in found).reshape(weights[i].shape) / n
+                mean[i] = 0.9 * mean[i] + 0.1 * g
+                square[i] = 0.99 * square[i] + 0.01 * g * g
+                weights[i] = weights[i] - rate * (mean[i] / (1 - 0.9 ** step)) / (np.sqrt(square[i] / (1 - 0.99 ** step)) + 1e-12)
     finally:
         data.unpersist()
-    return w1, w2, history
+    return weights[0], weights[1], history
+
+
+def layers_frame(spark, w1: np.ndarray, w2: np.ndarray) -> DataFrame:
+    """A network as a table of two rows, to be saved."""
+    return spark.createDataFrame([(i, *w.shape, w.ravel().tolist()) for i, w in ((1, w1), (2, w2))],
+                                 "layer int, n_out int, n_in int, weights array<double>")
+
+
+def layers_of(saved: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    w1, w2 = (np.array(r.weights).reshape(r.n_out, r.n_in) for r in saved.orderBy("layer").collect())
+    return w1, w2
 
 
 def top_class_scores(df: DataFrame, w1: np.ndarray, w2: np.ndarray, x_col: str = "x") -> DataFrame:
