@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from repolook.functions import encode
 from repolook.session import ship_package
 
+# Fewer rows are not worth a gradient of their own.
+ROWS_PER_TASK = 1024
 GRADIENT_SCHEMA = "layer int, idx int, value double"
 
 
@@ -206,7 +208,8 @@ def fit_sigmoid_network(rows: DataFrame, n_in: int, n_hidden: int, n_out: int, s
             yield pa.RecordBatch.from_pydict({"n": [n], "loss": [loss], "g1": [g1.tobytes()], "g2": [g2.tobytes()]})
         return run
 
-    data = rows.select(F.col(x_col).cast("array<double>"), F.col(target_col).cast("long")).repartition(context.defaultParallelism).persist()
+    tasks = min(context.defaultParallelism, 1 + rows.count() // ROWS_PER_TASK)
+    data = rows.select(F.col(x_col).cast("array<double>"), F.col(target_col).cast("long")).repartition(tasks).persist()
     history, mean, square = [], [0.0, 0.0], [0.0, 0.0]
     try:
         for step in range(1, steps + 1):

@@ -1,12 +1,13 @@
-"""Online gradient descent over time-ordered batches, as a distributed scan.
-
-One step per batch: v <- v - rate * (M v - q) / n, with v = (w, b) and M, q
-the batch's augmented moment sums (see `regression.moment_aggs`).  Each step is
-an affine map of v, and affine maps compose associatively, so the trajectory
-is a prefix product: batches are range-partitioned by time, every partition
-composes its own maps, the per-partition products (one 6 x 6 matrix each) are
-chained on the driver, and every partition then replays its batches from its
-exact start state.  No task holds more than its own range of batches.
+"""Online gradient descent over time-ordered batches, kept so that late samples stay cheap.
+
+One step per batch takes the weights v to v - rate * gradient, an affine map of v.  Maps of following batches
+multiply to one map.  Each day keeps, for every batch, the product of the maps before it,
+and the product of the whole day.  The weights at any batch follow from the day's first
+weights, and those from one small matrix for each earlier day.  A late sample changes the maps of its
+own day only; no other day is read or written again.
+
+Weights are held as their difference from the producers' true model, and samples by sums of
+products with their residuals under it, so losses near the optimum keep their digits.
 """
 
 from __future__ import annotations
@@ -14,70 +15,70 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from repolook.operators.regression import DIM, moments_to_system
+from repolook.operators.regression import DIM, TRUE_BIAS, TRUE_WEIGHTS, gram_matrices
 from repolook.session import ship_package
 
 TRAJECTORY_SCHEMA = "batch_start timestamp, n bigint, loss double, weights array<double>, bias double"
+STEPS_SCHEMA = "day date, batch_start timestamp, sums array<double>, before array<double>"
+TRUE = np.array([*TRUE_WEIGHTS, TRUE_BIAS])
 
 
-def _affine(row, rate: float, dim: int) -> np.ndarray:
-    m, q, _, n = moments_to_system(row, dim)
-    t = np.eye(dim + 2)
-    t[:dim + 1, :dim + 1] -= (rate / n) * m
-    t[:dim + 1, dim + 1] = (rate / n) * q
-    return t
-
-
-def trajectory(stats: DataFrame, rate: float, start=None, order_col: str = "batch_start",
-               dim: int = DIM, partitions: int | None = None) -> DataFrame:
-    """Weights after each batch, and the loss before its step, for batches in `order_col` order.
+def day_steps(sums: DataFrame, rate: float, dim: int = DIM) -> DataFrame:
+    """Per batch, the product of the maps of all earlier batches of its day, and after the last batch that of the whole day.
 
-    stats: one row per batch with `order_col` and the moment sums.
-    start: initial (w..., b); zeros by default.
+    sums: `day`, `batch_start` and `sums` (see `regression.gram_sums`).  The last row of a day has no `sums`.
+    A day is one task's work and has at most as many rows as it has batches, however many samples there are.
     """
-    spark = stats.sparkSession
-    ship_package(spark)
-    v0 = np.zeros(dim + 1) if start is None else np.asarray(start, dtype=float)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (stats.repartitionByRange(n_parts, order_col).sortWithinPartitions(order_col)
-              .withColumn("_part", F.spark_partition_id()))
-    ranged = ranged.persist()
-
-    def products(batches):
-        total = None
-        part = None
+    ship_package(sums.sparkSession)
+
+    def run(batches):
+        day, product, last = None, None, None
         for pdf in batches:
-            for row in pdf.to_dict("records"):
-                part = row["_part"]
-                t = _affine(row, rate, dim)
-                total = t if total is None else t @ total
-        if total is not None:
-            yield pd.DataFrame({"part": [int(part)], "matrix": [total.ravel().tolist()]})
-
-    mats = {r.part: np.array(r.matrix).reshape(dim + 2, dim + 2)
-            for r in ranged.mapInPandas(products, "part int, matrix array<double>").collect()}
+            out = []
+            grams = gram_matrices(np.stack(pdf["sums"]), dim)
+            steps = np.tile(np.eye(dim + 2), (len(pdf), 1, 1))
+            steps[:, :dim + 1] -= rate * grams[:, :dim + 1] / grams[:, dim, dim][:, None, None]
+            for i, row in enumerate(pdf.itertuples(index=False)):
+                if row.day != day:
+                    if day is not None:
+                        out.append((day, last, None, product.ravel()))
+                    day, product = row.day, np.eye(dim + 2)
+                out.append((day, row.batch_start, row.sums, product.ravel()))
+                product, last = steps[i] @ product, row.batch_start
+            yield pd.DataFrame(out, columns=["day", "batch_start", "sums", "before"])
+        if day is not None:
+            yield pd.DataFrame([(day, last, None, product.ravel())], columns=["day", "batch_start", "sums", "before"])
+
+    return sums.repartition("day").sortWithinPartitions("day", "batch_start").select("day", "batch_start", "sums").mapInPandas(run, STEPS_SCHEMA)
+
+
+def day_starts(steps: DataFrame, start=None, dim: int = DIM) -> tuple[dict, np.ndarray]:
+    """The state at the start of every day and after the last one, chained from one product for each day."""
+    state = np.append((np.zeros(dim + 1) if start is None else np.asarray(start, float)) - TRUE, 1.0)
     starts = {}
-    v = np.append(v0, 1.0)
-    for p in sorted(mats):
-        starts[p] = v.copy()
-        v = mats[p] @ v
-    bc = spark.sparkContext.broadcast(starts)
-
-    def replay(batches):
-        state = None
+    for row in steps.where("sums IS NULL").select("day", "before").orderBy("day").collect():
+        starts[row.day] = state
+        state = np.array(row.before).reshape(dim + 2, dim + 2) @ state
+    return starts, state
+
+
+def trajectory(steps: DataFrame, rate: float, start=None, dim: int = DIM) -> DataFrame:
+    """Weights after each batch, and the loss before its step, from the output of `day_steps`; `start` is (w..., b), by default zero."""
+    ship_package(steps.sparkSession)
+    starts, _ = day_starts(steps, start, dim)
+
+    def run(batches):
         for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                if state is None:
-                    state = bc.value[row["_part"]].copy()
-                m, q, syy, n = moments_to_system(row, dim)
-                vec = state[:dim + 1]
-                loss = float((vec @ m @ vec - 2 * vec @ q + syy) / (2 * n))
-                state = _affine(row, rate, dim) @ state
-                out.append((row[order_col], int(n), loss, state[:dim].tolist(), float(state[dim])))
-            if out:
-                yield pd.DataFrame(out, columns=[order_col, "n", "loss", "weights", "bias"])
-
-    return ranged.mapInPandas(replay, TRAJECTORY_SCHEMA.replace("batch_start", order_col))
+            if pdf.empty:
+                continue
+            grams = gram_matrices(np.stack(pdf["sums"]), dim)
+            n = grams[:, dim, dim]
+            before = np.stack(pdf["before"]).reshape(-1, dim + 2, dim + 2) @ np.stack([starts[d] for d in pdf["day"]])[:, :, None]
+            pull = grams @ before
+            loss = (before.transpose(0, 2, 1) @ pull)[:, 0, 0] / n / 2
+            after = before[:, :dim + 1, 0] - rate * pull[:, :dim + 1, 0] / n[:, None] + TRUE
+            yield pd.DataFrame({"batch_start": pdf["batch_start"], "n": n.astype("int64"), "loss": loss,
+                                "weights": list(after[:, :dim]), "bias": after[:, dim]})
+
+    return steps.where("sums IS NOT NULL").mapInPandas(run, TRAJECTORY_SCHEMA)

@@ -347,41 +347,53 @@ def gradient_report_line(grad_b: Column, grad_w: Column, loss: Column) -> Column
                     F.lit(" error = "), loss.cast("string"))
 
 
+def gram_sums(dim: int = DIM) -> list[Column]:
+    """Sums of all products of two of u = (x..., 1, r), with r the error under the producers' true model.
+
+    They determine every linear model's gradient and loss on a set of samples: for a model that differs from the true one by d,
+    the error is (d, 1) . u.
+    """
+    u = [*feature_cols(dim), F.lit(1.0), error_term(TRUE_WEIGHTS, TRUE_BIAS)]
+    return [F.sum(u[i] * u[j]) for i in range(dim + 2) for j in range(i, dim + 2)]
+
+
+def gram_matrices(sums: np.ndarray, dim: int = DIM) -> np.ndarray:
+    """The symmetric matrices of rows of `gram_sums`."""
+    rows, columns = np.triu_indices(dim + 2)
+    found = np.zeros((len(sums), dim + 2, dim + 2))
+    found[:, rows, columns] = found[:, columns, rows] = sums
+    return found
+
+
 BACKTEST_SCHEMA = "day date, n_train long, n_test long, weights array<double>, bias double, loss double"
 
 
 def backtest(samples: DataFrame, least: int = 100, dim: int = DIM) -> DataFrame:
     """For each day, the least-squares model of all earlier days and its loss on the day's own samples.
 
-    One scan yields each day's sums of products of features and of residuals under the producers' true model.
-    Running sums over the days give every day's training set, and its model is found as the difference
-    from the true one, which keeps the small residuals exact.  With fewer than `least` earlier samples there is no model.
+    One scan yields each day's sums of products, and running sums over the days every day's training set.  A model is
+    found as the difference from the producers' true one, which keeps the small residuals exact.  With
+    fewer than `least` earlier samples there is none.
     """
     ship_package(samples.sparkSession)
-    z = [*feature_cols(dim), F.lit(1.0)]
-    r = error_term(TRUE_WEIGHTS, TRUE_BIAS)
-    names = [f"z{i}_{j}" for i in range(dim + 1) for j in range(dim + 1)] + [f"r{i}" for i in range(dim + 1)]
-    sums = [F.sum(z[i] * z[j]) for i in range(dim + 1) for j in range(dim + 1)] + [F.sum(r * z[i]) for i in range(dim + 1)]
-    days = samples.groupBy(utc_day(F.col("recv_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(r * r).alias("rr"), F.array(*[s.alias(n) for s, n in zip(sums, names)]).alias("own"))
+    days = samples.groupBy(utc_day(F.col("recv_at")).alias("day")).agg(F.array(*gram_sums(dim)).alias("own"))
     # One row for each day.
     earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("day", "n", "rr", "own", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_train"),
-                       F.array(*[F.sum(F.col("own")[i]).over(earlier) for i in range(len(names))]).alias("past"))
+    size = (dim + 2) * (dim + 3) // 2
+    days = days.select("day", "own", F.array(*[F.coalesce(F.sum(F.col("own")[i]).over(earlier), F.lit(0.0)) for i in range(size)]).alias("past"))
     true = np.array([*TRUE_WEIGHTS, TRUE_BIAS])
 
     def fit(batches):
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                weights, bias, loss = None, None, None
-                if row.n_train >= least:
-                    square, side = np.split(np.array(row.past, float), [(dim + 1) ** 2])
-                    d = np.linalg.lstsq(square.reshape(dim + 1, dim + 1), -side, rcond=None)[0]
-                    square, side = np.split(np.array(row.own, float), [(dim + 1) ** 2])
-                    loss = float(row.rr + 2 * d @ side + d @ square.reshape(dim + 1, dim + 1) @ d) / row.n / 2
+                own, past = gram_matrices(np.stack([row.own, row.past]), dim)
+                n_train, n_test, weights, bias, loss = int(past[dim, dim]), int(own[dim, dim]), None, None, None
+                if n_train >= least:
+                    d = np.linalg.lstsq(past[:-1, :-1], -past[:-1, -1], rcond=None)[0]
+                    loss = float(np.append(d, 1) @ own @ np.append(d, 1)) / n_test / 2
                     weights, bias = (true + d)[:dim].tolist(), float((true + d)[dim])
-                out.append((row.day, row.n_train, row.n, weights, bias, loss))
+                out.append((row.day, n_train, n_test, weights, bias, loss))
             yield pd.DataFrame(out, columns=["day", "n_train", "n_test", "weights", "bias", "loss"])
 
     return days.mapInPandas(fit, BACKTEST_SCHEMA)

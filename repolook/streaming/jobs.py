@@ -446,75 +446,59 @@ def text_monitor_result(spark, out_dir):
 
 # ------------------------------------------------------------------ online learner
 
-def _moment_schema(dim=reg.DIM):
-    fields = ["batch_start timestamp", "day date", "n double"] + [f"sx{j} double" for j in range(dim)]
-    fields += [f"sxx{j}_{k} double" for j in range(dim) for k in range(j, dim)]
-    fields += [f"sxy{j} double" for j in range(dim)] + ["sy double", "syy double"]
-    return _schema(", ".join(fields))
-
-
-MOMENT_PARTIAL = _moment_schema()
+SUMS_PARTIAL = _schema("batch_start timestamp, day date, sums array<double>")
 STATE_SCHEMA = _schema("last_batch_start timestamp, weights array<double>, bias double")
 
 
-def _merged_moments(p):
-    cols = [f for f in MOMENT_PARTIAL.fieldNames() if f not in ("batch_start", "day")]
-    return p.groupBy("batch_start").agg(*[F.sum(c).alias(c) for c in cols])
-
-
-def _write_days(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-
-
 def run_fit_linear(spark, tables_dir, out_dir, checkpoint, rate=reg.DECLARED_RATE, seconds=2, max_files=None):
     """One gradient step per 2-second window, weights carried from window to window.
 
-    Windows keep their moment sums (partitioned by day), so a late sample reshapes
-    its own window's step exactly.  After each micro-batch the trajectory is
-    recomputed only from the first day the batch touched, starting from the
-    saved state at the end of the day before, and the model state is saved.
+    Windows keep sums of products, by day, so a late sample reshapes its own window's step exactly.  A
+    micro-batch works out only the steps of the days it touches; the weights follow from one matrix per day (see `online`).
     """
-    partials = BatchTable(spark, f"{out_dir}/partials", MOMENT_PARTIAL, ("day",))
+    partials = BatchTable(spark, f"{out_dir}/partials", SUMS_PARTIAL, ("day",))
     states = BatchTable(spark, f"{out_dir}/state", STATE_SCHEMA)
     quarantine = BatchTable(spark, f"{out_dir}/quarantine", SAMPLE_QUARANTINE)
-    traj_path = f"{out_dir}/trajectory"
-    dim = reg.DIM
 
     def handle(batch, batch_id):
         rows = _fresh_samples(spark, out_dir, batch, batch_id)
         parsed = _parse_and_quarantine(rows, quarantine, batch_id)
-        start_col = batch_start(F.col("recv_at"), seconds)
-        sums = (reg.accepted(parsed).groupBy(start_col.alias("batch_start"))
-                .agg(*reg.moment_aggs()).withColumn("day", utc_day(F.col("batch_start"))))
-        partials.write(sums, batch_id)
-        first_day = sums.agg(F.min("day")).first()[0]
+        start = batch_start(F.col("recv_at"), seconds)
+        partials.write(reg.accepted(parsed).groupBy(start.alias("batch_start")).agg(F.array(*reg.gram_sums()).alias("sums"))
+                       .withColumn("day", utc_day(F.col("batch_start"))), batch_id)
         parsed.unpersist()
         rows.unpersist()
-        if first_day is None:
+        days = [r.day for r in partials.read().where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        if not days:
             return
-        start = None
-        if path_exists(spark, traj_path):
-            before = spark.read.parquet(traj_path).filter(F.col("day") < F.lit(first_day))
-            last = before.orderBy(F.desc("batch_start")).select("weights", "bias").first()
-            if last is not None:
-                start = list(last.weights) + [last.bias]
-        merged = _merged_moments(partials.read().filter((F.col("day") >= F.lit(first_day))
-                                                        & (F.col("batch_id") <= batch_id)))
-        traj = online.trajectory(merged, rate, start, dim=dim).withColumn("day", utc_day(F.col("batch_start")))
-        _write_days(traj, traj_path)
-        end = (spark.read.parquet(traj_path).orderBy(F.desc("batch_start"))
-               .select(F.col("batch_start").alias("last_batch_start"), "weights", "bias").limit(1))
-        states.write(end, batch_id)
+        n_sums = len(reg.gram_sums())
+        known = partials.read().where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+        merged = known.groupBy("day", "batch_start").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(n_sums)]).alias("sums"))
+        _write_days(online.day_steps(merged, rate), f"{out_dir}/steps")
+        steps = _linear_steps(spark, out_dir)
+        _, end = online.day_starts(steps)
+        weights = end[:-1] + online.TRUE
+        last = steps.where("sums IS NULL").agg(F.max("batch_start").alias("last_batch_start"))
+        states.write(last.select("last_batch_start", F.array(*map(F.lit, weights[:-1].tolist())).alias("weights"),
+                                 F.lit(float(weights[-1])).alias("bias")), batch_id)
 
     run_stream(read_stream(spark, tables_dir, "sample_lines", max_files), handle, checkpoint, "fit_linear_stream")
 
 
-def fit_linear_result(spark, out_dir):
-    path = f"{out_dir}/trajectory"
-    if not path_exists(spark, path):
+def _write_days(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
+
+
+def _linear_steps(spark, out_dir):
+    return spark.read.schema(online.STEPS_SCHEMA).parquet(f"{out_dir}/steps")
+
+
+def fit_linear_result(spark, out_dir, rate=reg.DECLARED_RATE):
+    """Per window: its samples, the loss before its step and the weights after it."""
+    if not path_exists(spark, f"{out_dir}/steps"):
         return spark.createDataFrame([], online.TRAJECTORY_SCHEMA)
-    return spark.read.parquet(path).select("batch_start", "n", "loss", "weights", "bias")
+    return online.trajectory(_linear_steps(spark, out_dir), rate)
 
 
 def latest_state(spark, out_dir):

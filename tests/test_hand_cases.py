@@ -83,11 +83,12 @@ def test_gradient_batch_case(spark):
     line = ok.sparkSession.createDataFrame([g]).select(
         reg.gradient_report_line(F.col("grad_b"), F.col("grad_w"), F.col("loss"))).first()[0]
     assert line == "Grad: gB: -19.5 gW: -13.5 -33.0 -55.5 -66.0 error = 281.25"
-    stats = ok.groupBy(F.lit(0).cast("timestamp").alias("batch_start")).agg(*reg.moment_aggs())
-    step = online.trajectory(stats, reg.DECLARED_RATE).first()
+    sums = ok.groupBy(F.lit(0).cast("timestamp").alias("batch_start")).agg(F.array(*reg.gram_sums()).alias("sums"))
+    steps = online.day_steps(sums.withColumn("day", F.to_date("batch_start")), reg.DECLARED_RATE)
+    step = online.trajectory(steps, reg.DECLARED_RATE).first()
     assert step.weights == pytest.approx([0.000135, 0.00033, 0.000555, 0.00066], rel=1e-12)
     assert step.bias == pytest.approx(0.000195, rel=1e-12)
-    assert step.loss == 281.25
+    assert step.loss == pytest.approx(281.25, rel=1e-12)
 
 
 def test_empty_batch_gives_no_row(spark):

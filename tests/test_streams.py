@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -168,3 +169,53 @@ def test_text_monitor_reports_each_file_once_in_any_order(spark, scratch):
         assert lines["01T05"] == "Grad: gB: -5.0 gW: -5.0 -10.0 -15.0 -20.0 error = 12.5" and len(lines) == 2
         reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/rejected").collect())
         assert reasons == ["no_hour", "no_label", "no_label", "no_label", "not_finite"]
+
+
+def test_log_reads_only_the_ranges_of_a_batch(spark, scratch):
+    from repolook.sources import request_log as log_sink
+    size, path = log_sink.IDS_PER_FOLDER, f"{scratch}/log"
+    old = spark.range(40).select("id", (F.col("id") % 20 * size).alias("msg_id"), F.lit("1").alias("cliente"), F.lit("x").alias("texto"),
+                                 F.current_timestamp().alias("logged_at")).withColumnRenamed("id", "log_id")
+    nulls = old.limit(3).withColumn("msg_id", F.lit(None).cast("long"))
+    log_sink.seed_log(spark, old.unionByName(nulls), path)
+    requests = spark.createDataFrame([(3 * size, "1", "again"), (3 * size + 1, "1", "new"), (3 * size + 1, "1", "new")], "msg_id long, client_id string, text string")
+    log = spark.read.parquet(path)
+    read = log_sink.logged_in(log, [3])
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(id_range" in plan or "PartitionFilters: [(id_range" in plan, plan
+    assert read.count() == 2 and len(read.select(F.input_file_name()).distinct().collect()) <= 2
+    assert log_sink.append_new_requests(spark, requests, path) == 1
+    assert log_sink.append_new_requests(spark, requests, path) == 0
+    assert log_sink.read_log(spark, path).count() == 44
+
+
+def test_late_sample_rewrites_its_own_day_only(spark, scratch):
+    import datetime as dt
+    rng, rows = np.random.default_rng(5), []
+    for day in (1, 2, 3):
+        for i in range(40):
+            x = np.round(rng.uniform(-100, 100, 4), 3)
+            line = ",".join(map(str, x)) + f"#{x @ [2, 3, -1, 4.5] + 10 + rng.normal(0, 0.5)}"
+            rows.append((len(rows), 1, dt.datetime(2026, 3, day, 10, 0, i // 3), line))
+    schema = "line_id long, producer_id long, recv_at timestamp, value string"
+    late, table = rows.pop(5), f"{scratch}/tables/sample_lines.parquet"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(table)
+    out, ck = f"{scratch}/fit", f"{scratch}/ck"
+    jobs.run_fit_linear(spark, f"{scratch}/tables", out, ck)
+    before = {d: os.listdir(f"{out}/steps/{d}") for d in os.listdir(f"{out}/steps") if d.startswith("day=")}
+    spark.createDataFrame([late], schema).coalesce(1).write.mode("append").parquet(table)
+    jobs.run_fit_linear(spark, f"{scratch}/tables", out, ck)
+    spark.catalog.clearCache()
+    changed = [d for d in before if os.listdir(f"{out}/steps/{d}") != before[d]]
+    assert changed == ["day=2026-03-01"]
+    v, windows = np.zeros(5), {}
+    for _, _, at, line in rows + [late]:
+        x, y = line.split("#")
+        windows.setdefault(at.replace(second=at.second // 2 * 2), []).append([*map(float, x.split(",")), 1.0, float(y)])
+    for r in jobs.fit_linear_result(spark, out).orderBy("batch_start").collect():
+        own = np.array(windows.pop(r.batch_start))
+        error = own[:, :5] @ v - own[:, 5]
+        assert r.n == len(own) and r.loss == pytest.approx(np.mean(error ** 2) / 2, rel=1e-9)
+        v = v - 1e-5 * error @ own[:, :5] / len(own)
+        assert [*r.weights, r.bias] == pytest.approx(v, rel=1e-9)
+    assert not windows
