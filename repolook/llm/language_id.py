@@ -68,6 +68,7 @@ class Predictor:
         self.clear()
 
     def clear(self) -> None:
+        self.held = 0
         self.rows: dict[str, int] = {}
         self.scores = np.zeros((1024, len(self.model.languages) + 1), dtype=np.float32)
 
@@ -75,17 +76,19 @@ class Predictor:
         row = len(self.rows)
         if row == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        words = LETTERS.findall(chunk.lower())
+        # Signs such as ½, ② and Ⅷ are numbers, not letters.
+        words = [w for w in LETTERS.findall(chunk.lower()) if not w.isnumeric()]
         for word in words:
             self.scores[row, :-1] += self.model.word(word)
         self.scores[row, -1] = len(words)
         self.rows[chunk] = row
+        self.held += len(chunk) + 100
         return row
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         if not text or not self.model.languages:
             return UNKNOWN, 0.0
-        if len(self.rows) > self.room:
+        if len(self.rows) > self.room or self.held > CACHE_BYTES:
             self.clear()
         rows, add = self.rows, self.add
         found = [rows[c] if c in rows else add(c) for c in text.split()]
@@ -101,14 +104,12 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
         grams_per_language: int = 30_000, max_languages: int = 1000) -> LanguageModel:
     """Learn from about `docs_per_language` documents of each language, chosen by a hash of `key`.
 
-    The model holds at most `words_per_language + grams_per_language` entries per
-    language, so it can be sent to every task.
+    Only the `max_languages` most frequent languages are learned, so junk labels do no harm.  The model
+    holds at most `words_per_language + grams_per_language` entries per language, so it can be sent to every task.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     rows = rows.where("lang is not null and text is not null")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages + 1).collect()
-    if len(sizes) > max_languages:
-        raise ValueError(f"more than {max_languages} languages")
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
     if not sizes:
         return LanguageModel([], {}, np.zeros((MAX_GRAM + 1, 0)))
     languages = [r["lang"] for r in sizes]

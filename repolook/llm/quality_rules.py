@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,18 +40,19 @@ CUTOFFS: dict[str, list[float]] = {
     "chars_per_word": [40.0, 30.0, 25.0, 20.0, 15.0, 12.0],
 }
 
+#: Stands for all strata that are too rare for cutoffs of their own.
+OTHERS = "(others)"
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def with_counts(df: DataFrame, text: str = "text") -> DataFrame:
     """Add the five counts of `COUNTS`; every other column is kept.
 
-    Repeated words lie in a three-word window that occurs at least twice.  Windows
-    are sorted by hash with their position in the low 24 bits, so equal ones become
-    neighbours, and neighbours are compared by their full 64-bit hash.
+    Repeated words lie in a three-word window that occurs at least twice.  Windows are
+    sorted by their 64-bit hash, each with its position, so equal ones become neighbours.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    position = (1 << 24) - 1
     return (
         df.withColumn("_words", F.filter(F.split(whole, f"{BLANK}+"), lambda w: w != ""))
         .withColumn("_lines", F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
@@ -61,14 +64,9 @@ def with_counts(df: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("_windows", F.expr(
             "transform(slice(_hashes, 1, greatest(size(_hashes) - 2, 0)),"
             " (h, i) -> xxhash64(h, get(_hashes, i + 1), get(_hashes, i + 2)))"))
-        .withColumn("_sorted", F.expr(
-            f"sort_array(transform(_windows, (h, i) -> (h & ~{position}L) | cast(i as long)))"))
-        .withColumn("_twice", F.expr(f"""transform(filter(_sorted, (s, i) ->
-            (i > 0 and get(_sorted, i - 1) >> 24 = s >> 24
-             and get(_windows, cast(get(_sorted, i - 1) & {position} as int)) = get(_windows, cast(s & {position} as int)))
-            or (get(_sorted, i + 1) >> 24 = s >> 24
-             and get(_windows, cast(get(_sorted, i + 1) & {position} as int)) = get(_windows, cast(s & {position} as int)))),
-            s -> s & {position})"""))
+        .withColumn("_sorted", F.expr("sort_array(transform(_windows, (h, i) -> struct(h, i)))"))
+        .withColumn("_twice", F.expr("""transform(
+            filter(_sorted, (s, i) -> get(_sorted, i - 1).h = s.h or get(_sorted, i + 1).h = s.h), s -> s.i)"""))
         .withColumn("n_repeat_words", F.expr(
             "size(array_distinct(concat(_twice, transform(_twice, p -> p + 1), transform(_twice, p -> p + 2))))").cast("long"))
         .drop("_words", "_lines", "_hashes", "_windows", "_sorted", "_twice")
@@ -101,31 +99,45 @@ def binomial_tail(rejected: int, n: int, rate: float) -> float:
 
 
 def choose_cutoffs(good: DataFrame, stratum: str, max_false_rejection: float = 0.01, error: float = 0.05,
-                   max_strata: int = 1000) -> dict[str | None, dict[str, float]]:
-    """Cutoffs per stratum, proven on `good`: counted documents that must not be rejected."""
+                   max_strata: int = 100) -> dict[str | None, dict[str, float]]:
+    """Cutoffs per stratum, proven on `good`: counted documents that must not be rejected.
+
+    The `max_strata` most frequent strata have cutoffs of their own; all others share those of `OTHERS`.
+    """
     tests = [F.count_if(value > cutoff).alias(f"{name}|{i}")
              for name, value in traits().items() for i, cutoff in enumerate(CUTOFFS[name])]
-    seen = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *tests).limit(max_strata + 1).collect()
-    if len(seen) > max_strata:
-        raise ValueError(f"more than {max_strata} strata")
+    counts = [F.count(F.lit(1)).alias("n"), *tests]
+    seen = [r.asDict() for r in good.groupBy(stratum).agg(*counts).orderBy(F.desc("n"), stratum).limit(max_strata).collect()]
+    if len(seen) == max_strata:
+        # Counts add up, so what the frequent strata leave of the whole is one stratum more.
+        rest = good.agg(*counts).first().asDict()
+        seen.append({stratum: OTHERS} | {c: n - sum(r[c] for r in seen) for c, n in rest.items()})
     chosen: dict[str | None, dict[str, float]] = defaultdict(dict)
     for row in seen:
         for name, cutoffs in CUTOFFS.items():
             for i, cutoff in enumerate(cutoffs):
-                if binomial_tail(row[f"{name}|{i}"], row["n"], max_false_rejection) > error / (len(seen) * len(CUTOFFS)):
+                rejected = row[f"{name}|{i}"]
+                # At the limit or above it nothing is proven, and the exact sum would be long.
+                if (rejected >= max_false_rejection * row["n"]
+                        or binomial_tail(rejected, row["n"], max_false_rejection) > error / (len(seen) * len(CUTOFFS))):
                     break
                 chosen[row[stratum]][name] = cutoff
+        chosen[row[stratum]]  # a stratum without a proven cutoff still is one of its own
     return dict(chosen)
 
 
 def breaks_rule(cutoffs: dict[str | None, dict[str, float]], stratum: str) -> Column:
-    value, broken = traits(), F.lit(False)
+    value = traits()
+
+    def rule(rules: dict[str, float]) -> Column:
+        return reduce(or_, (value[trait] > cutoff for trait, cutoff in rules.items()), F.lit(False))
+
+    broken, own = F.lit(False), F.lit(False)
     for name, rules in cutoffs.items():
-        rule = F.lit(False)
-        for trait, cutoff in rules.items():
-            rule = rule | (value[trait] > cutoff)
-        broken = broken | (F.col(stratum).eqNullSafe(F.lit(name)) & rule)
-    return broken
+        if name != OTHERS:
+            here = F.col(stratum).eqNullSafe(F.lit(name))
+            broken, own = broken | (here & rule(rules)), own | here
+    return broken | (~own & rule(cutoffs.get(OTHERS, {})))
 
 
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang",
