@@ -3,6 +3,9 @@
 Each stage takes `(spark, docs, sf_dir)`.  All but the last return the columns of
 `docs`, for the documents they keep; the last returns the packed pieces.  `run` writes every
 stage as Parquet under `spark.checkpoint.dir` and reads it back for the next.
+
+Documents are told apart by `doc_id`: one without it is dropped by the quality stage, and of documents
+with the same one, all stay if any is kept.
 """
 
 from __future__ import annotations
@@ -15,9 +18,14 @@ from repolook.llm.common import read, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language."""
-    found = language_id.predict(language_id.fit(docs), spark, F.col("text"))
-    return docs.where(found["lang"] != language_id.UNKNOWN)
+    """Drop documents without any recognisable language, which are those without a letter.
+
+    A corpus without language labels teaches no language; all its texts with letters stay.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_id.predict(model, spark, F.col("text"))["lang"] != language_id.UNKNOWN)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
