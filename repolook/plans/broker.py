@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolook.operators import capacity
+from repolook.operators import capacity, log_repair
 from repolook.operators import messages as msg
 from repolook.operators import traffic
 from repolook.sources import request_log as log_sink
 from repolook.sources.tables import read_table
+from repolook.sources.versions import save_version
 from repolook.session import work_path
 
 
@@ -166,3 +169,12 @@ def broker_capacity_report(spark, tables_dir):
 
 def lookup_outage_report(spark, tables_dir):
     return traffic.lookup_outages(parsed_lines(spark, tables_dir, "recv_at", "request"), read_table(spark, tables_dir, "reply_log"))
+
+
+def repair_request_log(spark, tables_dir, repaired_path: str | None = None):
+    """Trace every log entry to its request, and write the log without repeats to a folder of its own."""
+    requests = parsed_lines(spark, tables_dir, "client_id recv_at text", "request")
+    path = repaired_path or work_path(spark, "repaired_logs", uuid.uuid4().hex)
+    found = spark.read.parquet(save_version(log_repair.repair_log(read_table(spark, tables_dir, "request_log"), requests), f"{path}.traced"))
+    log_sink.seed_log(spark, found.where("status != 'repeat'"), path)
+    return found

@@ -238,3 +238,14 @@ SELECT broker_id, timezone('UTC', make_timestamp(recv_us - recv_us % 2000000)) A
        count(published_at) AS n_answered, avg((epoch_us(published_at) - recv_us) / 1000) AS mean_latency_ms,
        max((epoch_us(published_at) - recv_us) / 1000) AS max_latency_ms
 FROM answers GROUP BY 1, 2"""
+
+REPAIR_REQUEST_LOG = LINES + """,
+guess AS (SELECT l.log_id, arg_max(q.msg_id, [q.recv_us, q.msg_id]) AS found
+          FROM request_log l JOIN req q ON l.msg_id IS NULL AND q.client_id = l.cliente AND string_split(q.text, '--')[1] = l.texto
+                                       AND q.recv_at <= l.logged_at GROUP BY 1),
+traced AS (SELECT l.log_id, coalesce(l.msg_id, g.found) AS msg_id, l.cliente, l.texto, l.logged_at
+           FROM request_log l LEFT JOIN guess g USING (log_id))
+SELECT t.log_id, t.msg_id, t.cliente, coalesce(q.text, t.texto) AS texto, t.logged_at,
+       CASE WHEN q.msg_id IS NULL THEN 'untraced'
+            WHEN row_number() OVER (PARTITION BY q.msg_id ORDER BY t.logged_at, t.log_id) = 1 THEN 'kept' ELSE 'repeat' END AS status
+FROM traced t LEFT JOIN req q ON q.msg_id = t.msg_id"""

@@ -27,3 +27,12 @@ asked AS (SELECT lower(trim(regexp_replace(replace(regexp_replace(text, '[^ -~]'
 SELECT name, count(*) AS n_requests, count(DISTINCT (broker_id, client_id)) AS n_clients, min(recv_at) AS first_recv_at,
        max(recv_at) AS last_recv_at
 FROM asked WHERE name <> '' AND name NOT IN (SELECT key FROM catalog) GROUP BY name"""
+
+MISSPELT_REQUEST_NAMES = "WITH gaps AS (" + CATALOG_GAP_REPORT + ")," + CLEANED.strip()[len("WITH"):] + """,
+near AS (SELECT g.name, k.key, levenshtein(g.name, k.key) AS distance
+         FROM gaps g JOIN (SELECT DISTINCT key FROM catalog WHERE key <> '') k
+           ON abs(length(g.name) - length(k.key)) <= 2 AND levenshtein(g.name, k.key) <= 2),
+best AS (SELECT name, min(distance) AS distance FROM near GROUP BY 1)
+SELECT g.name, g.n_requests, b.distance, min(n.key) AS key, count(n.key) AS n_keys
+FROM gaps g LEFT JOIN best b USING (name) LEFT JOIN near n ON n.name = b.name AND n.distance = b.distance
+GROUP BY 1, 2, 3"""

@@ -13,7 +13,8 @@ CASES = [(n, getattr(broker, n), getattr(broker_sql, n.upper())) for n in (
     "number_clients", "route_replies", "reply_delivery_daily", "render_request_lines", "first_request_per_batch", "parse_reply_bodies",
     "messages_per_batch", "request_volume_by_client_day", "top_requested_names_daily", "broker_load_by_slot",
     "late_request_report", "client_activity_rank", "client_sessions", "reply_latency", "unanswered_requests",
-    "reconcile_request_log", "approx_top_requests", "broker_capacity_report", "lookup_outage_report")]
+    "reconcile_request_log", "approx_top_requests", "broker_capacity_report", "lookup_outage_report",
+    "repair_request_log")]
 CASES += [(n, getattr(streams, n), getattr(broker_sql, n.upper())) for n in (
     "dedupe_stream", "client_sessions_stream", "route_replies_stream", "request_rate_stream",
     "top_names_hourly_stream", "broker_relay_stream", "lookup_stream_latency")]
@@ -25,7 +26,8 @@ CASES += [(n, getattr(samples, n), getattr(samples_sql, n.upper())) for n in (
     "parse_samples", "batch_gradient", "batch_gradient_by_model", "best_model_per_day", "linear_residuals",
     "residual_outliers", "feature_sums", "sample_feature_stats", "sample_batch_counts", "producer_reject_rates")]
 CASES += [("gradient_stream", streams.gradient_stream, samples_sql.GRADIENT_STREAM)]
-CASES += [(n, getattr(lookup, n), getattr(lookup_sql, n.upper())) for n in ("lookup_exact_match", "render_reply_lines", "catalog_gap_report")]
+CASES += [(n, getattr(lookup, n), getattr(lookup_sql, n.upper())) for n in ("lookup_exact_match", "render_reply_lines", "catalog_gap_report",
+                                                                               "misspelt_request_names")]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
