@@ -12,7 +12,7 @@ from repolook.functions.parse import strict_int
 from repolook.functions.text import request_name
 from repolook.functions.timecols import MICROS_PER_SECOND, batch_start, seconds_between, utc_day
 from repolook.operators import timeline
-from repolook.operators.messages import accepted_replies, accepted_requests
+from repolook.operators.messages import accepted_requests
 
 SESSION_GAP_S = 30 * 60
 REPLY_LOOKBACK_S = 60
