@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding as joins: a lattice of pieces per word.
 
 Pieces never run over the start of a run of blanks, so texts are cut there into words.
-A word's substrings, up to the longest piece, are joined to the piece table; the matches
-are the edges of its lattice, grouped by word.  A fold over the edges finds the path.
+A word's substrings are joined to the piece table by their first characters; the pieces that
+the word goes on with are the edges of its lattice, grouped by word.  A fold over the edges finds the path.
 
 The given models are trained by merges: a piece's score is the rank of its merge, and the
 library always joins the best-ranked neighbours first.  The fold therefore takes the edges by
@@ -24,6 +24,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ from repolook.llm.token_counts import frequent_words, words
 
 BLANK = "▁"
 LONGEST_WORD = 60
+#: Substrings up to this length are joined to the pieces that begin with them; longer pieces are told apart in the join.
+HEAD = 4
 FREQUENT = 300_000
 LEADERS_PER_TASK = 100_000
 #: Lattices take some fifty times the room of their words, so a task gets this part of an input partition.
@@ -55,7 +58,12 @@ class Pieces:
         self.first_byte = next(i for i in ids if m.is_byte(i))
 
     def ranked(self) -> list[tuple[str, int]]:
-        """Pieces of two or more characters, with their place in the order of merges."""
+        """Pieces of two or more characters, with their place in the order of merges.
+
+        Only models trained by merges have ranks, which are whole numbers; others are refused.
+        """
+        if any(self.library.get_score(i) % 1 for i in self.ids.values()):
+            raise ValueError("the model's scores are not ranks of merges")
         best_first = sorted(self.ids.items(), key=lambda p: (-self.library.get_score(p[1]), p[1]))
         return [(piece, rank) for rank, (piece, _) in enumerate(best_first) if len(piece) > 1]
 
@@ -65,8 +73,8 @@ class Pieces:
         for end in range(1, len(word) + 1):
             if cuts >> end & 1:
                 piece = word[start:end]
-                if piece in self.ids:
-                    found.append(self.ids[piece])
+                if (known := self.ids.get(piece)) is not None:
+                    found.append(known)
                 else:
                     found.extend(self.first_byte + b for b in piece.encode())
                 start = end
@@ -80,14 +88,15 @@ def cut_words(placed: DataFrame, pieces: Pieces, by: list[str], keep: list[str])
     """
     ranked = pieces.ranked()
     longest = max(len(p) for p, _ in ranked)
-    table = placed.sparkSession.createDataFrame(ranked, "piece string, rank long")
+    table = placed.sparkSession.createDataFrame([(p[:HEAD], p, rank) for p, rank in ranked], "head string, piece string, rank long")
     kept = [*by, "word", *keep]
     spans = (placed.select(*kept, F.explode(F.expr("sequence(0, greatest(length(word) - 2, 0))")).alias("start"))
-             .select(*kept, "start", F.explode(F.expr(
-                 f"sequence(2, if(word is null, 2, greatest(2, least({longest}, length(word) - start))))")).alias("size"))
-             .withColumn("piece", F.expr("substring(word, start + 1, size)")))
+             .select(*kept, "start", F.expr(f"substring(word, start + 1, {longest})").alias("rest"), F.explode(F.expr(
+                 f"sequence(2, if(word is null, 2, greatest(2, least({HEAD}, length(word) - start))))")).alias("size"))
+             .withColumn("first", F.expr("substring(rest, 1, size)")))
     # The piece table is bounded by the model's vocabulary.  Each word's first span stays, so that no word is lost.
-    edges = (spans.join(F.broadcast(table), "piece", "left").where("rank is not null or start = 0 and size = 2")
+    fits = (F.col("first") == F.col("head")) & F.col("rest").startswith(F.col("piece"))
+    edges = (spans.join(F.broadcast(table), fits, "left").where("rank is not null or start = 0 and size = 2")
              .withColumn("edge", F.expr("shiftleft(rank, 12) + start * 64 + start + char_length(piece)")))
     grouped = edges.groupBy(*by).agg(*(F.first(c, ignorenulls=True).alias(c) for c in ["word", *keep]),
                                      F.sort_array(F.collect_list("edge")).alias("edges"))
@@ -108,7 +117,7 @@ def encode_frequent(docs: DataFrame, pieces: Pieces, text: str) -> dict[str, byt
     found = [(_marked(w),) for w in frequent_words(docs, text, FREQUENT, LEADERS_PER_TASK) if len(w) < LONGEST_WORD]
     table = spark.createDataFrame(found, "word string").repartition(4 * spark.sparkContext.defaultParallelism, "word")
     table = table.withColumn("marked", F.col("word"))
-    return {r["marked"]: array("I", pieces.of(r["marked"], r["cuts"])).tobytes()
+    return {r["marked"][1:].replace(BLANK, " "): array("I", pieces.of(r["marked"], r["cuts"])).tobytes()
             for r in cut_words(table, pieces, ["marked"], []).select("marked", "cuts").toLocalIterator()}
 
 
@@ -129,27 +138,24 @@ def encode(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "t
         for batch in slices(batches):
             rows, places, left, documents, known = [], [], [], [], []
             for i, t in enumerate(texts(batch.column(1))):
-                ids, at = [], 0
                 rows.append(row)
                 places.append(-1)
                 left.append(None)
                 documents.append(i)
                 head = len(known)
                 known.append(None)
-                for w in words(t):
-                    marked = _marked(w)
-                    if (found := frequent.get(marked)) is None:
-                        if len(marked) > LONGEST_WORD:
-                            found = array("I", library.encode(w)).tobytes()
-                        else:
-                            found = rare
-                            rows.append(row)
-                            places.append(at)
-                            left.append(marked)
-                            documents.append(None)
-                            known.append(None)
-                            at += 1
-                    ids.append(found)
+                found = words(t)
+                ids = list(map(frequent.get, found))
+                for at in [at for at, known_ids in enumerate(ids) if known_ids is None]:
+                    if len(found[at]) >= LONGEST_WORD:
+                        ids[at] = array("I", library.encode(found[at])).tobytes()
+                    else:
+                        ids[at] = rare
+                        rows.append(row)
+                        places.append(at)
+                        left.append(_marked(found[at]))
+                        documents.append(None)
+                        known.append(None)
                 known[head] = zlib.compress(b"".join(ids), 1)
                 row += 1
             yield pa.RecordBatch.from_arrays(
@@ -162,14 +168,16 @@ def encode(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "t
         pieces = Pieces(shared.value[0])
         for batch in slices(batches, 64):
             found = []
-            for known, rare in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            lattices = batch.column(2).flatten()
+            rare = zip(lattices.field("word").to_pylist(), lattices.field("cuts").to_pylist())
+            for known, count in zip(batch.column(1).to_pylist(), batch.column(2).value_lengths().to_pylist()):
                 ids = array("I", zlib.decompress(known))
-                if rare:
+                if count:
                     whole, start = array("I"), 0
-                    for r in rare:
+                    for word, cuts in islice(rare, count):
                         end = ids.index(RARE, start)
                         whole.extend(ids[start:end])
-                        whole.extend(pieces.of(r["word"], r["cuts"]))
+                        whole.fromlist(pieces.of(word, cuts))
                         start = end + 1
                     ids = whole + ids[start:]
                 found.append(np.asarray(ids, np.int32))

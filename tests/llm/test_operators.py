@@ -299,6 +299,18 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, docs):
         assert r["text_again"] == texts[r["doc_id"]].replace("▁", " ")
 
 
+def test_models_without_merge_ranks_are_refused():
+    class Likelihoods(sentencepiece.SentencePieceProcessor):
+        def get_score(self, piece):
+            return -piece / 7
+
+    pieces = piece_lattice.Pieces(open(path("piece_bpe_32k.model"), "rb").read())
+    assert len(pieces.ranked()) > 1000
+    pieces.library = Likelihoods(model_file=path("piece_bpe_32k.model"))
+    with pytest.raises(ValueError):
+        pieces.ranked()
+
+
 def test_flow_moves_the_least():
     flow = resharding.minimum_cost_flow([10, 0, 5], [5, 5, 5], lambda i, j: int(i != j))
     assert flow == {(0, 0): 5, (0, 1): 5, (2, 2): 5}
