@@ -6,6 +6,7 @@
     python -m repolook text-monitor --text DIR --out DIR --checkpoint DIR
     python -m repolook lookup-latency-stream --tables DIR --out DIR --checkpoint DIR [--replies DIR]
     python -m repolook train-lookup --tables DIR --model DIR [--hidden 128 --iterations 100 --seed 7]
+    python -m repolook release-lookup --tables DIR --out DIR [--hidden 128 --iterations 100 --seed 7]
     python -m repolook number-clients --tables DIR --out DIR
     python -m repolook dedupe-lines --tables DIR --out DIR
     python -m repolook log-requests --tables DIR --log DIR
@@ -25,6 +26,7 @@ import sys
 
 from repolook.operators import catalog as cat
 from repolook.operators import messages as msg
+from repolook.operators import releases
 from repolook.plans import broker, catalog as catalog_plans, lookup, samples
 from repolook.session import build_session
 from repolook.sources import files
@@ -73,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--max-files", type=int, help="streams: most input files per batch")
     p.add_argument("--text", help="text-monitor: folder of text files of sample lines, with the hour in each path")
     p.add_argument("--replies", help="lookup-latency-stream: reply log to watch, such as OUT/reply_log of a lookup-stream")
-    p.add_argument("--out", help="output folder; refresh-catalog: folder of the catalog's versions")
+    p.add_argument("--out", help="output folder; refresh-catalog, release-lookup: folder of the versions")
     p.add_argument("--checkpoint", help="stream checkpoint folder")
     p.add_argument("--model", help="model folder (lookup catalog and classifier)")
     p.add_argument("--log", help="request log table folder")
@@ -105,6 +107,9 @@ def main(argv: list[str] | None = None) -> int:
     elif a.job == "train-lookup":
         lookup.train_and_save(spark, read_table(spark, t, "repo_listing"), a.model, a.hidden, a.iterations,
                               a.seed, a.max_classes)
+    elif a.job == "release-lookup":
+        lookup.released(spark, t, a.out, hidden=a.hidden, max_iter=a.iterations, seed=a.seed)
+        print(f"in service: {releases.in_service(spark, a.out)}")
     elif a.job == "number-clients":
         files.write_table(broker.client_registry(spark, t), a.out)
     elif a.job == "dedupe-lines":

@@ -78,10 +78,15 @@ def encode_catalog_bits(spark, tables_dir):
     return cat.encode_bits(catalog_rows(spark, tables_dir))
 
 
-def refreshed(spark, tables_dir, versions: str):
-    """Refresh the newest catalog below `versions`, or the exported one if there is none, and save the result there."""
+def served_catalog(spark, tables_dir, versions: str):
+    """The newest catalog below `versions`, or the exported one if there is none."""
     newest = newest_version(spark, versions)
-    served = spark.read.parquet(newest) if newest else build_catalog_from_text(spark, tables_dir)
+    return spark.read.parquet(newest) if newest else build_catalog_from_text(spark, tables_dir)
+
+
+def refreshed(spark, tables_dir, versions: str):
+    """Refresh the served catalog and save the result below `versions`."""
+    served = served_catalog(spark, tables_dir, versions)
     path = save_version(cat.refresh_catalog(served, catalog_rows(spark, tables_dir)), versions)
     return spark.read.parquet(path)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from repolook.operators import catalog as cat
 from repolook.operators import regression as reg
+from repolook.operators import releases
 from repolook.plans import catalog, lookup
 from repolook.sources import versions
 
@@ -54,6 +55,36 @@ def test_sigmoid_network_recalls_most_names(spark, data_dir, scratch):
     assert np.mean([r.own == r.class_id for r in answers]) >= 0.9 and all(0 <= r.score <= 1 for r in answers)
 
 
+def test_better_model_goes_into_service(spark, scratch):
+    row = "class_id int, key string, name string, description string, url string, status string"
+    words = ["parser", "queue", "cache", "router", "shell", "graph", "index", "proxy"]
+    served = spark.createDataFrame([(i, w, w.title(), "", "", "kept") for i, w in enumerate(words)], row)
+    statuses = {1: "removed", 3: "changed"}
+    fresh = spark.createDataFrame([(i, w, w.title(), "", "", statuses.get(i, "kept" if i < 8 else "added"))
+                                   for i, w in enumerate([*words, "ledger", "beacon"])], row)
+    learned = {"hidden": 16, "max_iter": 60}
+    found = releases.release(served, fresh, f"{scratch}/r", **learned).collect()
+    assert {r.class_id for r in found} == set(range(10)) - {1}
+    assert all(r.new_class == r.class_id and 0 <= r.score <= 1 and r.old_class < 8 for r in found)
+    good = releases.in_service(spark, f"{scratch}/r")
+    asked = spark.createDataFrame([(7, "Ledger")], "class_id int, text string")  # a column that the answer has too
+    assert [(r.class_id, r.answer.class_id, r.answer.name) for r in releases.answers(good, asked).collect()] == [(7, 8, "Ledger")]
+
+    worse = releases.release(fresh, fresh, f"{scratch}/r", hidden=1, max_iter=1)
+    assert worse.where("new_class = class_id").count() < worse.where("old_class = class_id").count() == 9
+    assert worse.where("new_class = 1").count() == 0
+    assert releases.in_service(spark, f"{scratch}/r") == good
+
+
+def test_first_release_and_empty_catalog(spark, scratch):
+    row = "class_id int, key string, name string, description string, url string, status string"
+    fresh = spark.createDataFrame([(0, "one", "One", "", "", "added"), (1, "", "", "", "", "added")], row)
+    assert releases.release(fresh.limit(0), fresh.limit(0), f"{scratch}/r").count() == 0
+    assert releases.in_service(spark, f"{scratch}/r") is None
+    found = releases.release(fresh.limit(0), fresh, f"{scratch}/r", hidden=4, max_iter=30).collect()
+    assert [r.old_class for r in found] == [None, None] and releases.in_service(spark, f"{scratch}/r")
+
+
 def test_backtest_fits_earlier_days_only(spark):
     rng = np.random.default_rng(3)
     rows, by_day = [], {}
