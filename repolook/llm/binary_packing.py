@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolook.llm.byte_bpe import WordCachedEncoder
-from repolook.llm.common import map_batches, read, slices, texts, tokenizer_path
+from repolook.llm.common import map_batches, read, slices, tokenizer_path
 
 ROWS_OUT = 2048
 
@@ -54,9 +54,9 @@ def cut(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int = 2048,
         def flush() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds)
 
-        for batch in slices(batches):
-            for k, t in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-                ids = encoder.encode(t) + end
+        for batch in batches:
+            for k, ids in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
+                ids += end
                 for start, length in binary_pieces(len(ids) // 4, longest):
                     rows.append((k, start, length, len(ids) // 4, ids[4 * start:4 * (start + length)], number))
                     number += 1

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolook.llm.byte_bpe import WordCachedEncoder
-from repolook.llm.common import map_batches, read, slices, texts, tokenizer_path
+from repolook.llm.common import map_batches, read, slices, tokenizer_path
 
 OPEN_SEQUENCES = 2048
 DOCS_AT_ONCE = 2048
@@ -76,8 +76,8 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 1024
         task = TaskContext.get().partitionId() << 36
         for batch in slices(batches, DOCS_AT_ONCE):
             found = []
-            for k, t in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-                ids = encoder.encode(t) + end
+            for k, ids in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
+                ids += end
                 found += [(n, k, i, a, ids[4 * a:4 * (a + n)]) for i, (a, n) in enumerate(pieces(len(ids) // 4, capacity))]
             found.sort(key=lambda x: -x[0])
             at = [bins.place(x[0]) for x in found]

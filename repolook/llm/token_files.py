@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolook.llm.byte_bpe import WordCachedEncoder
-from repolook.llm.common import map_batches, read, slices, texts, tokenizer_path
+from repolook.llm.common import map_batches, read, slices, tokenizer_path
 from repolook.session import work_path
 
 BLOCK = 512
@@ -91,10 +91,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
                    "lengths": [len(c) // 4 for c in codes], "levels": levels, "bitmaps": bitmaps, "ranks": ranks}
             return pa.RecordBatch.from_pylist([row], schema=kinds)
 
-        for batch in slices(batches):
-            for k, t in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
+        for batch in batches:
+            for k, ids in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
                 keys.append(k)
-                codes.append(encoder.encode(t) + end)
+                codes.append(ids + end)
                 held += len(codes[-1]) // 4
                 if held >= SEGMENT_TOKENS:
                     yield segment()

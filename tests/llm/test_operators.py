@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -47,6 +48,19 @@ def test_cached_encoder_equals_the_library(tokenizer):
     for text in made:
         ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    made += ["\x01 a", "tab\tb c\td", "ĉ aĉ ĉ", None, *ODD_TEXTS]
+    for cut in (made, made[-1:], [None], [""], []):
+        for text, ids in zip(cut, encoder.encode_column(pa.array(cut, pa.string())), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_simple_words_of_a_column_reach_the_library_together(tokenizer):
+    with open(path("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = byte_bpe.WordCachedEncoder(f.read())
+    encoder.part = encoder.rest.make = None  # the ways that take words one by one
+    column = [f"word{i} again, word{i % 7}" for i in range(1000)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_column(pa.array(column))]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in column]
 
 
 def test_special_strings_can_be_plain_text():
