@@ -41,17 +41,23 @@ def words(text: str) -> list[str]:
     return text.split(" ")
 
 
+def count_words(batches: Iterator[pa.RecordBatch], leaders: int) -> Counter[str]:
+    """How often the words of a text column occur, in bounded memory that is meant for `leaders` words."""
+    # Rare words are forgotten whenever memory fills up.
+    counts: Counter[str] = Counter()
+    for batch in slices(batches):
+        for t in texts(batch.column(0)):
+            counts.update(words(t))
+        if len(counts) > max(20 * LEADERS_PER_TASK, 10 * leaders):
+            counts = Counter(dict(counts.most_common(2 * leaders)))
+    return counts
+
+
 def frequent_words(docs: DataFrame, text: str = "text", size: int = FREQUENT,
                    per_task: int = LEADERS_PER_TASK) -> list[str]:
     """Up to `size` of the most frequent words, found among the `per_task` leaders of every task."""
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rare words are forgotten whenever memory fills up.
-        counts: Counter[str] = Counter()
-        for batch in slices(batches):
-            for t in texts(batch.column(0)):
-                counts.update(words(t))
-            if len(counts) > max(20 * LEADERS_PER_TASK, 10 * per_task):
-                counts = Counter(dict(counts.most_common(2 * per_task)))
+        counts = count_words(batches, per_task)
         top = [(w, n) for w, n in counts.most_common(per_task) if n > 1]
         yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in top], pa.string()),
                                           "n": pa.array([n for _, n in top], pa.int64())})

@@ -313,6 +313,22 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, docs):
         assert r["text_again"] == texts[r["doc_id"]].replace("▁", " ")
 
 
+def test_words_are_cut_where_no_piece_runs_on(spark):
+    """Words that differ in their punctuation only share the parts whose lattices are built."""
+    pieces = piece_lattice.Pieces(open(path("piece_bpe_32k.model"), "rb").read())
+    marked = [f"▁{word}{end}" for word in ("reading", "writes", "naïve", "中文") for end in ("", ",", ".\n", "!?", "...", "▁")]
+    parts, counts = pieces.parts(marked)
+    assert len(counts) == len(marked) and "".join(parts) == "".join(marked)
+    ends = np.cumsum(counts)
+    assert ["".join(parts[e - n:e]) for e, n in zip(ends, counts)] == marked
+    assert {"▁reading", "▁writes", "\n"} <= set(parts) and len(set(parts)) < len(marked)
+    assert pieces.parts([])[0] == []
+    # Each part comes back once, with its own edges, also when it has none.
+    rows = piece_lattice.lattices(spark.createDataFrame([(1, parts), (2, []), (3, ["中", "▁"])], "row long, parts array<string>"), pieces).collect()
+    assert sorted(r["parts"] for r in rows) == sorted([parts, [], ["中", "▁"]])
+    assert all(bool(r["edges"]) == (len(r["parts"]) > 2) for r in rows)
+
+
 def test_models_without_merge_ranks_are_refused():
     class Likelihoods(sentencepiece.SentencePieceProcessor):
         def get_score(self, piece):
